@@ -22,7 +22,9 @@ _DOTTED_YMD = r"^([0-9]{4})\.([0-9]{2})\.([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]
 _DOTTED_DMY = r"^([0-9]{2})\.([0-9]{2})\.([0-9]{4}) ([0-9]{2}):([0-9]{2})$"
 _BARE_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
 
-_UNICODE_SPACE = r"[\s\p{Z}\x{0085}\x{200B}\x{FEFF}]"
+# White space as Python's str.isspace() sees it: ASCII spaces, separators, NEL and the four
+# information separators.
+_UNICODE_SPACE = r"[\s\p{Z}\x{0085}\x{001C}-\x{001F}]"
 
 
 def _int(text: Column, pattern: str, group: int) -> Column:

@@ -16,15 +16,17 @@ from pyspark.sql import functions as F
 from tradelens import config
 from tradelens.functions.parsing import flag, minutes_between
 
-ORDER = [F.asc_nulls_last("open_time"), F.asc("source_file"), F.asc("source_row")]
+def trade_order() -> list:
+    """A trader's trade order: open time ascending with missing last, then file and sheet line."""
+    return [F.col("open_time").asc_nulls_last(), F.col("source_file").asc(), F.col("source_row").asc()]
 
 
 def trader_window() -> Window:
-    return Window.partitionBy("trader_id").orderBy(*ORDER)
+    return Window.partitionBy("trader_id").orderBy(*trade_order())
 
 
 def day_window(*extra: str) -> Window:
-    return Window.partitionBy("trader_id", "open_date", *extra).orderBy(*ORDER)
+    return Window.partitionBy("trader_id", "open_date", *extra).orderBy(*trade_order())
 
 
 def previous_five() -> Window:
