@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.parsing import flag
@@ -35,18 +35,21 @@ def add_move_capture(df: DataFrame) -> DataFrame:
     return df.withColumn("manual_close_flag", flag(~F.col("close_to_tp") & ~F.col("close_to_sl")))
 
 
-def risk_quartiles(df: DataFrame) -> DataFrame:
-    """Per trader q25 and q75 of risk_pct and q33 of duration_min (exact, linear)."""
-    return df.groupBy("trader_id").agg(
-        F.percentile("risk_pct", 0.25).alias("__risk_q25"),
-        F.percentile("risk_pct", 0.75).alias("__risk_q75"),
-        F.percentile("duration_min", 0.33).alias("__duration_q33"),
+def add_risk_quartiles(df: DataFrame) -> DataFrame:
+    """Per trader q25 and q75 of risk_pct and q33 of duration_min (exact, linear), as window aggregates."""
+    wt = Window.partitionBy("trader_id")
+    return df.withColumns(
+        {
+            "__risk_q25": F.percentile("risk_pct", 0.25).over(wt),
+            "__risk_q75": F.percentile("risk_pct", 0.75).over(wt),
+            "__duration_q33": F.percentile("duration_min", 0.33).over(wt),
+        }
     )
 
 
 def add_risk_and_exit_flags(df: DataFrame) -> DataFrame:
     """oversized / undersized risk flags and the premature-exit flag (needs move capture and duration)."""
-    df = df.join(risk_quartiles(df), "trader_id", "left")
+    df = add_risk_quartiles(df)
     df = df.withColumns(
         {
             "oversized_risk_flag": flag(F.col("risk_pct") > F.col("__risk_q75")),

@@ -87,29 +87,23 @@ def add_day_counts(df: DataFrame) -> DataFrame:
 def add_realized_pnl_before(df: DataFrame, day_col: str = "open_date") -> DataFrame:
     """cum_pnl_today_before_trade: profit of the day's trades that closed strictly before this open.
 
-    An as-of aggregate without a self-join: every trade contributes a close event
-    (its profit, null as 0) to its own day, opens are queries, and a running sum
-    by time with opens ordered before closes at equal instants gives, at each
-    open, the profit closed strictly earlier.
+    An as-of aggregate without a self-join: every trade is an "open" row and also
+    contributes a "close" event (its profit, null as 0) to its own day. A running
+    sum by time, with opens ordered before closes at equal instants, gives at
+    each open the profit closed strictly earlier; the close events are then
+    dropped. Trade rows keep all their columns, so nothing is joined back.
     """
-    key = ["trader_id", "source_file", "source_row"]
     day = F.col(day_col)
-    closes = df.where(F.col("close_time").isNotNull() & day.isNotNull()).select(
+    opens = df.withColumns(
+        {"__day": day, "__t": F.col("open_time"), "__kind": F.lit(0), "__amount": F.lit(0.0)}
+    )
+    closes = df.where(F.col("close_time").isNotNull() & day.isNotNull() & F.col("open_time").isNotNull()).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields if f.name != "trader_id"],
         "trader_id",
         day.alias("__day"),
         F.col("close_time").alias("__t"),
         F.lit(1).alias("__kind"),
         F.coalesce(F.col("profit"), F.lit(0.0)).alias("__amount"),
-        *[F.lit(None).cast(t).alias(f"__{c}") for c, t in (("source_file", "string"), ("source_row", "bigint"))],
-    )
-    opens = df.where(F.col("open_time").isNotNull() & day.isNotNull()).select(
-        "trader_id",
-        day.alias("__day"),
-        F.col("open_time").alias("__t"),
-        F.lit(0).alias("__kind"),
-        F.lit(0.0).alias("__amount"),
-        F.col("source_file").alias("__source_file"),
-        F.col("source_row").alias("__source_row"),
     )
     events = opens.unionByName(closes)
     w = (
@@ -117,23 +111,13 @@ def add_realized_pnl_before(df: DataFrame, day_col: str = "open_date") -> DataFr
         .orderBy("__t", "__kind")
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    # Opens sort before closes at the same instant, so the running sum at an open
-    # covers exactly the closes strictly before it (equal open instants share a
-    # value, which is right since none of them adds an amount).
-    sums = (
-        events.withColumn("__cum", F.sum("__amount").over(w))
-        .where(F.col("__kind") == 0)
-        .select(
-            "trader_id",
-            F.col("__source_file").alias("source_file"),
-            F.col("__source_row").alias("source_row"),
-            F.col("__cum").alias("cum_pnl_today_before_trade"),
-        )
-    )
-    out = df.join(sums, key, "left")
-    return out.withColumn(
-        "cum_pnl_today_before_trade", F.coalesce(F.col("cum_pnl_today_before_trade"), F.lit(0.0))
+    # Equal open instants share a running sum, which is right since opens add nothing.
+    cum = F.sum("__amount").over(w)
+    out = events.withColumn(
+        "cum_pnl_today_before_trade",
+        F.when(day.isNotNull() & F.col("open_time").isNotNull(), cum).otherwise(F.lit(0.0)),
     )
+    return out.where(F.col("__kind") == 0).drop("__day", "__t", "__kind", "__amount")
 
 
 def add_streaks(df: DataFrame) -> DataFrame:
@@ -187,19 +171,21 @@ def add_rolling_means(df: DataFrame) -> DataFrame:
     ).withColumn("risk_vs_rolling_avg", F.try_divide(F.col("risk_pct"), F.col("rolling_avg_risk_5")))
 
 
-def trader_thresholds(df: DataFrame) -> DataFrame:
-    """Per trader: q25 of gap, q75 of the day counter, largest previous loss streak."""
-    return df.groupBy("trader_id").agg(
-        F.percentile("gap_min", 0.25).alias("__gap_q25"),
-        F.percentile("trade_count_today_before_trade", 0.75).alias("__count_q75"),
-        F.max("prev_loss_streak").alias("__max_prev_loss"),
+def add_trader_thresholds(df: DataFrame) -> DataFrame:
+    """Per trader: q25 of gap, q75 of the day counter, largest previous loss streak (window aggregates)."""
+    wt = Window.partitionBy("trader_id")
+    return df.withColumns(
+        {
+            "__gap_q25": F.percentile("gap_min", 0.25).over(wt),
+            "__count_q75": F.percentile("trade_count_today_before_trade", 0.75).over(wt),
+            "__max_prev_loss": F.max("prev_loss_streak").over(wt),
+        }
     )
 
 
 def add_pressure(df: DataFrame) -> DataFrame:
     """Short-gap, busy-day, scaled loss-streak and negative-day components and their weighted sum."""
-    thresholds = trader_thresholds(df)
-    df = df.join(thresholds, "trader_id", "left")
+    df = add_trader_thresholds(df)
     w_short, w_busy, w_streak, w_neg = config.PRESSURE_WEIGHTS
     df = df.withColumns(
         {
