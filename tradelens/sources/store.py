@@ -9,6 +9,7 @@ pointer file, so readers see either the old or the new store.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -128,7 +129,7 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _pointer(path: str) -> str:
-    return f"{path.rstrip('/')}/_current"
+    return f"{path.rstrip('/')}/CURRENT"
 
 
 def current_snapshot(spark: SparkSession, path: str) -> str:
@@ -141,7 +142,8 @@ def current_snapshot(spark: SparkSession, path: str) -> str:
     return text[0].strip() if text else path
 
 
-def _write_pointer(spark: SparkSession, path: str, snapshot: str) -> None:
+def point_store_at(spark: SparkSession, path: str, snapshot: str) -> None:
+    """Make a store path read the given snapshot folder (pointer file written aside, then renamed)."""
     jvm = spark.sparkContext._jvm
     hconf = spark.sparkContext._jsc.hadoopConfiguration()
     target = jvm.org.apache.hadoop.fs.Path(_pointer(path))
@@ -215,8 +217,19 @@ def append_run(spark: SparkSession, store_path: str, scored: DataFrame, model_ve
     rows.write.mode("append").parquet(current_snapshot(spark, store_path))
 
 
+def new_snapshot_path(store_path: str) -> str:
+    return f"{store_path.rstrip('/')}/snapshot-{uuid.uuid4().hex[:12]}"
+
+
+def init_store(spark: SparkSession, store_path: str, rows: DataFrame) -> None:
+    """Create a store at ``store_path`` holding ``rows`` (store columns) as its first snapshot."""
+    snapshot = new_snapshot_path(store_path)
+    rows.select(*STORE_COLUMNS).write.mode("errorifexists").parquet(snapshot)
+    point_store_at(spark, store_path, snapshot)
+
+
 def replace_traders(
-    spark: SparkSession, store_path: str, new_snapshot: str, scored: DataFrame, model_version: str = config.MODEL_VERSION
+    spark: SparkSession, store_path: str, scored: DataFrame, model_version: str = config.MODEL_VERSION
 ) -> None:
     """Replace the stored rows of the run's traders: write a full new snapshot, then switch the pointer.
 
@@ -226,5 +239,6 @@ def replace_traders(
     run_traders = scored.select(F.col("trader_id").cast("string").alias("trader_id")).distinct()
     kept = existing.join(run_traders, "trader_id", "left_anti").select(*STORE_COLUMNS)
     rows = with_new_ids(existing, to_store_rows(scored, run_instant(), model_version))
+    new_snapshot = new_snapshot_path(store_path)
     kept.unionByName(rows).write.mode("errorifexists").parquet(new_snapshot)
-    _write_pointer(spark, store_path, new_snapshot)
+    point_store_at(spark, store_path, new_snapshot)
