@@ -92,6 +92,51 @@ def forest_summary(fitted: FittedModels) -> DataFrame:
     )
 
 
+def model_table(fitted: FittedModels, feature_sets: dict[str, list[str]] | None = None) -> DataFrame:
+    """Everything needed to score new trades, one row per trader and model.
+
+    Holds the fitted statistics (medians, means, deviations, category modes and
+    vocabularies), the feature names, the trees, the offset and the training raw
+    score range.
+    """
+    feature_sets = feature_sets or config.FEATURE_SETS
+    names = F.create_map(
+        *[
+            x
+            for model, feats in feature_sets.items()
+            for x in (F.lit(model), F.concat(preprocess.kept_names(feats), preprocess.category_names()))
+        ]
+    )
+    stats = fitted.stats
+    return (
+        fitted.forests.join(fitted.calibration, ["trader_id", "model"])
+        .join(stats, "trader_id")
+        .withColumn("feature_names", names[F.col("model")])
+    )
+
+
+def score_with_models(
+    features_df: DataFrame, models_df: DataFrame, feature_sets: dict[str, list[str]] | None = None
+) -> DataFrame:
+    """Score trades with stored models, never refitting: raw score, flag and drift score per trade and model.
+
+    Rows are joined to their trader's stored statistics only; the trees travel
+    separately to the cogrouped scoring step.
+    """
+    feature_sets = feature_sets or config.FEATURE_SETS
+    stat_cols = [c for c in models_df.columns if c.split("__")[0] in ("med", "mean", "std", "mode", "vocab")]
+    stats = models_df.select("trader_id", *stat_cols).dropDuplicates(["trader_id"])
+    needed = list(dict.fromkeys(f for feats in feature_sets.values() for f in feats))
+    rows = features_df.select(*KEY, *needed, *config.CATEGORICAL_FEATURES).join(stats, "trader_id")
+    inputs = preprocess.model_inputs(rows, feature_sets).select(*KEY, "model", "x")
+    trees = models_df.select(
+        "trader_id", "model", "tree_count", "sample_size", "feature_count", "depth", "node_feature", "node_value"
+    )
+    neg = forest.score_rows(inputs, trees)
+    calibration = models_df.select("trader_id", "model", "offset", "train_min", "train_max")
+    return forest.decide(neg, calibration)
+
+
 # ---- queries -------------------------------------------------------------------------------------
 
 
