@@ -9,15 +9,14 @@ pointer file, so readers see either the old or the new store.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelens import config
 from tradelens.functions.parsing import DECIMAL_PATTERN
+from tradelens.sources.snapshots import current_snapshot, read_table, write_snapshot
 
 STORE_COLUMNS = [
     "id",
@@ -124,36 +123,8 @@ def latest_scores(loaded: DataFrame) -> DataFrame:
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """Read a store folder (or the Parquet table named by its snapshot pointer)."""
-    return spark.read.parquet(current_snapshot(spark, path))
-
-
-def _pointer(path: str) -> str:
-    return f"{path.rstrip('/')}/CURRENT"
-
-
-def current_snapshot(spark: SparkSession, path: str) -> str:
-    """The snapshot folder a store path points at, or the path itself when it has no pointer."""
-    pointer = _pointer(path)
-    try:
-        text = spark.read.text(pointer).first()
-    except AnalysisException:
-        return path
-    return text[0].strip() if text else path
-
-
-def point_store_at(spark: SparkSession, path: str, snapshot: str) -> None:
-    """Make a store path read the given snapshot folder (pointer file written aside, then renamed)."""
-    jvm = spark.sparkContext._jvm
-    hconf = spark.sparkContext._jsc.hadoopConfiguration()
-    target = jvm.org.apache.hadoop.fs.Path(_pointer(path))
-    fs = target.getFileSystem(hconf)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{_pointer(path)}.{dt.datetime.now().timestamp():.0f}.tmp")
-    out = fs.create(tmp, True)
-    out.write(bytearray(snapshot.encode("utf-8")))
-    out.close()
-    fs.delete(target, False)
-    fs.rename(tmp, target)
+    """Read a store folder (the snapshot its pointer names, or a plain Parquet table)."""
+    return read_table(spark, path)
 
 
 def to_store_rows(scored: DataFrame, created_at: str, model_version: str = config.MODEL_VERSION) -> DataFrame:
@@ -217,15 +188,9 @@ def append_run(spark: SparkSession, store_path: str, scored: DataFrame, model_ve
     rows.write.mode("append").parquet(current_snapshot(spark, store_path))
 
 
-def new_snapshot_path(store_path: str) -> str:
-    return f"{store_path.rstrip('/')}/snapshot-{uuid.uuid4().hex[:12]}"
-
-
 def init_store(spark: SparkSession, store_path: str, rows: DataFrame) -> None:
     """Create a store at ``store_path`` holding ``rows`` (store columns) as its first snapshot."""
-    snapshot = new_snapshot_path(store_path)
-    rows.select(*STORE_COLUMNS).write.mode("errorifexists").parquet(snapshot)
-    point_store_at(spark, store_path, snapshot)
+    write_snapshot(spark, store_path, rows.select(*STORE_COLUMNS))
 
 
 def replace_traders(
@@ -239,6 +204,4 @@ def replace_traders(
     run_traders = scored.select(F.col("trader_id").cast("string").alias("trader_id")).distinct()
     kept = existing.join(run_traders, "trader_id", "left_anti").select(*STORE_COLUMNS)
     rows = with_new_ids(existing, to_store_rows(scored, run_instant(), model_version))
-    new_snapshot = new_snapshot_path(store_path)
-    kept.unionByName(rows).write.mode("errorifexists").parquet(new_snapshot)
-    point_store_at(spark, store_path, new_snapshot)
+    write_snapshot(spark, store_path, kept.unionByName(rows))
