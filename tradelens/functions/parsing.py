@@ -27,45 +27,31 @@ _BARE_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
 _UNICODE_SPACE = r"[\s\p{Z}\x{0085}\x{001C}-\x{001F}]"
 
 
-def _int(text: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(text, pattern, group).cast("int")
-
-
-def _seconds(whole: Column, fraction: Column) -> Column:
-    """Seconds with up to microsecond precision, as the DECIMAL(8,6) that timestamps take."""
-    frac = F.substring(F.concat(fraction, F.lit("000000")), 1, 6)
-    return F.concat(F.when(whole == "", F.lit("0")).otherwise(whole), F.lit("."), frac).cast("decimal(8,6)")
-
-
 def parse_timestamp(cell: Column) -> Column:
     """Parse a journal time cell into a TIMESTAMP_NTZ; anything else, impossible dates included, is null.
 
     Layouts: ``yyyy-MM-dd HH:mm[:ss[.fraction]]`` (space or ``T``), ``yyyy.MM.dd HH:mm:ss``,
     ``dd.MM.yyyy HH:mm`` and a bare ``yyyy-MM-dd`` (midnight). The wall-clock value is kept.
+    One anchored pattern per layout validates the text; the digit groups are
+    extracted once and assembled by ``try_make_timestamp_ntz``, which rejects
+    impossible dates.
     """
     t = F.trim(cell)
-    iso = F.try_make_timestamp_ntz(
-        _int(t, _ISO, 1), _int(t, _ISO, 2), _int(t, _ISO, 3), _int(t, _ISO, 4), _int(t, _ISO, 5),
-        _seconds(F.regexp_extract(t, _ISO, 7), F.regexp_extract(t, _ISO, 9)),
-    )
-    ymd = F.try_make_timestamp_ntz(
-        _int(t, _DOTTED_YMD, 1), _int(t, _DOTTED_YMD, 2), _int(t, _DOTTED_YMD, 3),
-        _int(t, _DOTTED_YMD, 4), _int(t, _DOTTED_YMD, 5), _int(t, _DOTTED_YMD, 6).cast("decimal(8,6)"),
-    )
-    dmy = F.try_make_timestamp_ntz(
-        _int(t, _DOTTED_DMY, 3), _int(t, _DOTTED_DMY, 2), _int(t, _DOTTED_DMY, 1),
-        _int(t, _DOTTED_DMY, 4), _int(t, _DOTTED_DMY, 5), F.lit(0).cast("decimal(8,6)"),
-    )
-    bare = F.try_make_timestamp_ntz(
-        _int(t, _BARE_DATE, 1), _int(t, _BARE_DATE, 2), _int(t, _BARE_DATE, 3),
-        F.lit(0), F.lit(0), F.lit(0).cast("decimal(8,6)"),
-    )
-    return (
-        F.when(t.rlike(_ISO), iso)
-        .when(t.rlike(_DOTTED_YMD), ymd)
-        .when(t.rlike(_DOTTED_DMY), dmy)
-        .when(t.rlike(_BARE_DATE), bare)
-    )
+    digits = F.regexp_extract_all(t, F.lit("[0-9]+"), 0)
+
+    def part(i: int) -> Column:
+        return F.try_element_at(digits, F.lit(i)).cast("int")
+
+    iso, ymd, dmy, bare = t.rlike(_ISO), t.rlike(_DOTTED_YMD), t.rlike(_DOTTED_DMY), t.rlike(_BARE_DATE)
+    year = F.when(dmy, part(3)).otherwise(part(1))
+    day = F.when(dmy, part(1)).otherwise(part(3))
+    hour = F.when(bare, F.lit(0)).otherwise(part(4))
+    minute = F.when(bare, F.lit(0)).otherwise(part(5))
+    whole = F.when(iso | ymd, F.coalesce(F.try_element_at(digits, F.lit(6)), F.lit("0"))).otherwise(F.lit("0"))
+    fraction = F.when(iso, F.coalesce(F.try_element_at(digits, F.lit(7)), F.lit(""))).otherwise(F.lit(""))
+    seconds = F.concat(whole, F.lit("."), F.substring(F.concat(fraction, F.lit("000000")), 1, 6)).cast("decimal(8,6)")
+    stamp = F.try_make_timestamp_ntz(year, part(2), day, hour, minute, seconds)
+    return F.when(iso | ymd | dmy | bare, stamp)
 
 
 def parse_decimal(cell: Column, comma_as_point: bool = True) -> Column:

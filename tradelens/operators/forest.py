@@ -285,11 +285,8 @@ def score_rows(inputs: DataFrame, forests: DataFrame) -> DataFrame:
     models = forests.join(sizes, ["trader_id", "model"]).withColumn(
         "bucket", F.explode(F.sequence(F.lit(0), F.col("buckets") - 1))
     ).drop("buckets")
-    return (
-        rows.groupBy("trader_id", "model", "bucket")
-        .cogroup(models.groupBy("trader_id", "model", "bucket"))
-        .applyInPandas(_score_group, SCORES_SCHEMA)
-    )
+    keys = ["trader_id", "model", "bucket"]
+    return rows.groupBy(*keys).cogroup(models.groupBy(*keys)).applyInPandas(_score_group, SCORES_SCHEMA)
 
 
 def calibrate_scores(scores: DataFrame, contamination: float = config.CONTAMINATION) -> DataFrame:

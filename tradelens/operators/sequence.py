@@ -87,37 +87,37 @@ def add_day_counts(df: DataFrame) -> DataFrame:
 def add_realized_pnl_before(df: DataFrame, day_col: str = "open_date") -> DataFrame:
     """cum_pnl_today_before_trade: profit of the day's trades that closed strictly before this open.
 
-    An as-of aggregate without a self-join: every trade is an "open" row and also
-    contributes a "close" event (its profit, null as 0) to its own day. A running
-    sum by time, with opens ordered before closes at equal instants, gives at
-    each open the profit closed strictly earlier; the close events are then
-    dropped. Trade rows keep all their columns, so nothing is joined back.
+    An as-of aggregate without a self-join: each trade emits an "open" event and,
+    when it has a close time, a "close" event carrying its profit (null as 0).
+    A running sum over the trader-day by time, with opens ordered before closes
+    at equal instants, gives at each open the profit closed strictly earlier.
+    Events are exploded from the row itself, so the journal is read once.
     """
     day = F.col(day_col)
-    opens = df.withColumns(
-        {"__day": day, "__t": F.col("open_time"), "__kind": F.lit(0), "__amount": F.lit(0.0)}
+    open_event = F.struct(F.col("open_time").alias("t"), F.lit(0).alias("kind"), F.lit(0.0).alias("amount"))
+    close_event = F.when(
+        F.col("close_time").isNotNull() & day.isNotNull() & F.col("open_time").isNotNull(),
+        F.struct(
+            F.col("close_time").alias("t"),
+            F.lit(1).alias("kind"),
+            F.coalesce(F.col("profit"), F.lit(0.0)).alias("amount"),
+        ),
     )
-    closes = df.where(F.col("close_time").isNotNull() & day.isNotNull() & F.col("open_time").isNotNull()).select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields if f.name != "trader_id"],
-        "trader_id",
-        day.alias("__day"),
-        F.col("close_time").alias("__t"),
-        F.lit(1).alias("__kind"),
-        F.coalesce(F.col("profit"), F.lit(0.0)).alias("__amount"),
+    events = df.withColumn("__day", day).withColumn(
+        "__event", F.explode(F.filter(F.array(open_event, close_event), lambda e: e.isNotNull()))
     )
-    events = opens.unionByName(closes)
     w = (
         Window.partitionBy("trader_id", "__day")
-        .orderBy("__t", "__kind")
+        .orderBy(F.col("__event.t"), F.col("__event.kind"))
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
     # Equal open instants share a running sum, which is right since opens add nothing.
-    cum = F.sum("__amount").over(w)
+    cum = F.sum(F.col("__event.amount")).over(w)
     out = events.withColumn(
         "cum_pnl_today_before_trade",
         F.when(day.isNotNull() & F.col("open_time").isNotNull(), cum).otherwise(F.lit(0.0)),
     )
-    return out.where(F.col("__kind") == 0).drop("__day", "__t", "__kind", "__amount")
+    return out.where(F.col("__event.kind") == 0).drop("__day", "__event")
 
 
 def add_streaks(df: DataFrame) -> DataFrame:

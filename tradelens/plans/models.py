@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tradelens import config
 from tradelens.operators import forest, preprocess
 from tradelens.plans.features import feature_table_of
-from tradelens.sources.workspace import cut_lineage
+from tradelens.sources.workspace import cut_lineage, spread_small_partitions
 
 KEY = ["trader_id", "source_file", "source_row"]
 ALL_FEATURES = list(dict.fromkeys(config.POST_TRADE_FEATURES + config.LIVE_FEATURES + config.POST_TRADE_FULL))
@@ -62,9 +62,10 @@ def fit_and_score(
     inputs = cut_lineage(
         preprocess.model_inputs(joined, feature_sets).select(*KEY, "is_fit", "model", "names", "x")
     )
-    forests = cut_lineage(forest.fit_forests(inputs))
-    neg = forest.score_rows(inputs, forests)
-    neg = cut_lineage(neg.join(inputs.select(*KEY, "model", "is_fit"), [*KEY, "model"]))
+    with spread_small_partitions(base.sparkSession):
+        forests = cut_lineage(forest.fit_forests(inputs))
+        neg = forest.score_rows(inputs, forests)
+        neg = cut_lineage(neg.join(inputs.select(*KEY, "model", "is_fit"), [*KEY, "model"]))
     calibration = forest.calibrate_scores(neg, contamination)
     scores = forest.decide(neg, calibration)
     return FittedModels(inputs, forests, calibration, scores, stats)

@@ -9,6 +9,7 @@ a folder under the session's warehouse directory.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -45,3 +46,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def keep(df: DataFrame) -> DataFrame:
     """Cache a reused intermediate in memory and on local disk (recomputed from lineage if lost)."""
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+@contextmanager
+def spread_small_partitions(spark: SparkSession):
+    """Keep every shuffle partition as its own task while CPU-heavy Python stages run.
+
+    Adaptive execution merges partitions by bytes; for grouped model fitting the
+    bytes are small but each group is expensive, so merging would serialise the
+    work. The previous setting is restored afterwards.
+    """
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key, "true")
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
