@@ -250,3 +250,206 @@ TOP_PRESSURE_TRADES_SQL = (
     "SELECT trader_id, rank, source_file, source_row, trade_sequence::INTEGER AS trade_sequence, "
     "behavioral_pressure_score FROM ranked WHERE rank <= 5"
 )
+
+POST_TRADE_CTE = (
+    CHRONOLOGICAL_CTE
+    + """,
+moves AS (
+  SELECT *, abs(target_price - entry_price) AS planned_move, abs(exit_price - entry_price) AS captured_move,
+    abs(target_price - exit_price) AS tp_distance_abs, abs(stop_price - exit_price) AS sl_distance_abs
+  FROM pressure
+),
+moves2 AS (
+  SELECT *, CASE WHEN planned_move <> 0 THEN captured_move / planned_move END AS captured_ratio,
+    coalesce(tp_distance_abs <= 0.05 * planned_move, false) AS close_to_tp,
+    coalesce(sl_distance_abs <= 0.05 * planned_move, false) AS close_to_sl,
+    CASE WHEN planned_move <> 0 THEN tp_distance_abs / planned_move END AS distance_to_tp_ratio
+  FROM moves
+),
+moves3 AS (
+  SELECT *, CASE WHEN NOT close_to_tp AND NOT close_to_sl THEN 1 ELSE 0 END AS manual_close_flag FROM moves2
+),
+risk_q AS (
+  SELECT trader_id, quantile_cont(risk_pct, 0.25) AS rq25, quantile_cont(risk_pct, 0.75) AS rq75,
+    quantile_cont(duration_min, 0.33) AS dq33
+  FROM moves3 GROUP BY trader_id
+),
+post AS (
+  SELECT m.*,
+    CASE WHEN risk_pct > rq75 THEN 1 ELSE 0 END AS oversized_risk_flag,
+    CASE WHEN risk_pct < rq25 THEN 1 ELSE 0 END AS undersized_risk_flag,
+    CASE WHEN manual_close_flag = 1 AND captured_ratio < 0.33 AND duration_min <= dq33 AND profit > 0
+      THEN 1 ELSE 0 END AS premature_exit_flag,
+    CASE WHEN r_multiple < 1.5 THEN 1 ELSE 0 END AS poor_rr_flag,
+    CASE WHEN risk_change > 0.15 THEN 1 ELSE 0 END AS risk_jump_flag,
+    CASE WHEN short_interval_flag = 1 AND NOT first_trade_of_day THEN 1 ELSE 0 END AS rapid_reentry_flag
+  FROM moves3 m JOIN risk_q USING (trader_id)
+)"""
+)
+
+MOVE_CAPTURE_SQL = _select(
+    "planned_move, captured_move, captured_ratio, tp_distance_abs, sl_distance_abs, close_to_tp, close_to_sl, "
+    "manual_close_flag, distance_to_tp_ratio",
+    POST_TRADE_CTE,
+    "post",
+)
+RISK_SIZE_FLAGS_SQL = _select("oversized_risk_flag, undersized_risk_flag", POST_TRADE_CTE, "post")
+PREMATURE_EXIT_FLAG_SQL = _select("premature_exit_flag", POST_TRADE_CTE, "post")
+POST_TRADE_FLAGS_SQL = _select("poor_rr_flag, risk_jump_flag, rapid_reentry_flag", POST_TRADE_CTE, "post")
+CHRONOLOGICAL_SPLIT_SQL = (
+    f"WITH {CHRONOLOGICAL_CTE}\nSELECT {_KEY}, trade_sequence::INTEGER AS trade_sequence, "
+    "CASE WHEN trade_sequence <= floor(CAST(count(*) OVER (PARTITION BY trader_id) AS DOUBLE) * 0.7) "
+    "THEN 'train' ELSE 'test' END AS split FROM pressure"
+)
+DUPLICATE_TRADE_KEYS_SQL = (
+    f"WITH {TYPED_CTE}\nSELECT trader_id, CAST(count(*) - count(DISTINCT (symbol, side, open_time, close_time, profit)) "
+    "AS BIGINT) AS duplicate_trade_keys FROM typed GROUP BY trader_id"
+)
+
+_HEUR_NUMBERS = ", ".join(
+    f"{_num(c, comma=False)} AS {c}" for c in config.HEURISTIC_NUMBERS
+)
+
+HEURISTIC_CTE = (
+    TYPED_CTE
+    + f""",
+h0 AS (
+  SELECT t.trader_id, t.source_file, t.source_row, t.symbol, t.open_time, t.open_date, t.close_time,
+    {', '.join(f't.{c}' for c in config.LABELS)},
+    l.short_review AS raw_short_review, l.long_review AS raw_long_review,
+    {_HEUR_NUMBERS.replace('trim(', 'trim(l.')}
+  FROM typed t JOIN lines l USING (trader_id, source_file, source_row)
+),
+h1 AS (
+  SELECT *,
+    'row_' || CAST(row_number() OVER (PARTITION BY trader_id ORDER BY {_ORDER}) AS VARCHAR) AS source_row_id,
+    row_number() OVER (PARTITION BY trader_id ORDER BY {_ORDER}) AS seq,
+    abs(entry_price - stop_price) AS risk_distance, abs(target_price - entry_price) AS reward_distance,
+    abs(exit_price - entry_price) AS realized_distance,
+    date_diff('microsecond', open_time, close_time) / 60000000.0 AS duration_rec,
+    CAST(length(coalesce(raw_short_review, '')) + length(coalesce(raw_long_review, '')) AS INTEGER) AS review_length,
+    CASE WHEN open_date IS NOT NULL AND symbol IS NOT NULL THEN
+      date_diff('microsecond', lag(open_time) OVER (PARTITION BY trader_id, open_date, symbol ORDER BY {_ORDER}), open_time) / 60000000.0
+    END AS symbol_gap_min,
+    risk_pct - lag(risk_pct) OVER (PARTITION BY trader_id ORDER BY {_ORDER}) AS risk_change,
+    CASE WHEN open_date IS NOT NULL THEN
+      CAST(row_number() OVER (PARTITION BY trader_id, open_date ORDER BY {_ORDER}) - 1 AS INTEGER) END
+      AS trade_count_today_before_trade,
+    CASE WHEN open_time IS NOT NULL THEN count(*) OVER (PARTITION BY trader_id, open_date) END AS trades_today,
+    CASE WHEN profit > 0 THEN 'Win' WHEN profit < 0 THEN 'Lose' ELSE 'Draw' END AS result
+  FROM h0
+),
+h2 AS (
+  SELECT *,
+    CASE WHEN risk_distance > 0 THEN reward_distance / risk_distance END AS rr_planned,
+    CASE WHEN risk_distance > 0 THEN realized_distance / risk_distance END AS rr_realized,
+    avg(symbol_gap_min) OVER (PARTITION BY trader_id ORDER BY seq ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)
+      AS rolling_avg_interval_5,
+    seq - max(CASE WHEN prev_result IS NULL OR prev_result <> result THEN seq END)
+      OVER (PARTITION BY trader_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) + 1 AS run_pos
+  FROM (SELECT *, lag(result) OVER (PARTITION BY trader_id ORDER BY seq) AS prev_result FROM h1)
+),
+h_pnl AS (
+  SELECT a.trader_id, a.source_file, a.source_row,
+    coalesce(sum(coalesce(b.profit, 0.0)), 0.0) AS cum_pnl_today_before_trade
+  FROM h2 a LEFT JOIN h2 b
+    ON a.trader_id = b.trader_id AND a.open_date = b.open_date AND b.close_time IS NOT NULL AND b.close_time < a.open_time
+  GROUP BY ALL
+),
+h_q AS (
+  SELECT trader_id, quantile_cont(symbol_gap_min, 0.25) AS sg_q25, quantile_cont(trades_today, 0.75) AS tt_q75,
+    quantile_cont(risk_pct, 0.75) AS rq75, quantile_cont(duration_rec, 0.33) AS dq33,
+    max(CASE WHEN result = 'Lose' THEN run_pos ELSE 0 END) AS max_loss
+  FROM h2 GROUP BY trader_id
+),
+heur AS (
+  SELECT h2.*, p.cum_pnl_today_before_trade,
+    symbol_gap_min IS NULL AS first_trade_of_day,
+    CASE WHEN symbol_gap_min <= q.sg_q25 THEN 1 ELSE 0 END AS short_gap_flag,
+    CASE WHEN trades_today >= q.tt_q75 THEN 1 ELSE 0 END AS high_frequency_flag,
+    CAST(CASE WHEN result = 'Lose' THEN run_pos ELSE 0 END AS INTEGER) AS loss_streak,
+    CAST(CASE WHEN result = 'Lose' THEN run_pos ELSE 0 END AS DOUBLE) / greatest(coalesce(q.max_loss, 0), 1)::DOUBLE
+      AS loss_streak_scaled,
+    CASE WHEN risk_pct > q.rq75 THEN 1 ELSE 0 END AS oversized_risk_flag,
+    CASE WHEN (NOT coalesce(abs(target_price - exit_price) <= 0.05 * abs(target_price - entry_price), false))
+           AND (NOT coalesce(abs(stop_price - exit_price) <= 0.05 * abs(target_price - entry_price), false))
+           AND (CASE WHEN abs(target_price - entry_price) <> 0
+                THEN abs(exit_price - entry_price) / abs(target_price - entry_price) END) < 0.33
+           AND duration_rec <= q.dq33 AND profit > 0 THEN 1 ELSE 0 END AS premature_exit_flag
+  FROM h2 JOIN h_pnl p USING (trader_id, source_file, source_row) JOIN h_q q USING (trader_id)
+)"""
+)
+
+
+def _mean_known(terms: list[str]) -> str:
+    known = " + ".join(f"CASE WHEN ({t}) IS NULL THEN 0 ELSE 1 END" for t in terms)
+    total = " + ".join(f"coalesce({t}, 0.0)" for t in terms)
+    return f"(CASE WHEN ({known}) > 0 THEN ({total}) / ({known}) END)"
+
+
+HEURISTIC_PREPARE_SQL = (
+    f"WITH {HEURISTIC_CTE}\nSELECT {_KEY}, source_row_id, open_time, close_time, "
+    + ", ".join(config.HEURISTIC_NUMBERS)
+    + ", "
+    + ", ".join(config.LABELS)
+    + " FROM h1"
+)
+RISK_REWARD_GEOMETRY_SQL = _select(
+    "risk_distance, reward_distance, realized_distance, rr_planned, rr_realized", HEURISTIC_CTE, "heur"
+)
+SYMBOL_SEQUENCE_FEATURES_SQL = _select(
+    "symbol_gap_min, first_trade_of_day, rolling_avg_interval_5, short_gap_flag, risk_change, "
+    "trade_count_today_before_trade, cum_pnl_today_before_trade",
+    HEURISTIC_CTE,
+    "heur",
+)
+DAILY_FREQUENCY_SQL = _select("trades_today, high_frequency_flag", HEURISTIC_CTE, "heur")
+RETROSPECTIVE_PRESSURE_SQL = _select(
+    "loss_streak, loss_streak_scaled, 0.30::DOUBLE * short_gap_flag + 0.25::DOUBLE * high_frequency_flag "
+    "+ 0.25::DOUBLE * loss_streak_scaled + 0.20::DOUBLE * (CASE WHEN cum_pnl_today_before_trade < 0 THEN 1 ELSE 0 END) "
+    "AS pressure",
+    HEURISTIC_CTE,
+    "heur",
+)
+QUALITY_SCORES_SQL = _select(
+    _mean_known(["stuck_to_plan", "1 - off_plan_trade", "1 - missed_planned_trade"])
+    + " AS discipline_score, "
+    + _mean_known(
+        [
+            "entry_ok",
+            "1 - entered_too_soon",
+            "1 - entered_too_late",
+            "1 - exited_too_soon",
+            "1 - exited_too_late",
+            "1 - premature_exit_flag",
+        ]
+    )
+    + " AS execution_score, "
+    + _mean_known(
+        [
+            "stop_ok",
+            "target_ok",
+            "1 - poor_risk_reward",
+            "1 - incorrect_stop",
+            "1 - wrong_position_size",
+            "1 - oversized_risk_flag",
+        ]
+    )
+    + " AS risk_management_score",
+    HEURISTIC_CTE,
+    "heur",
+)
+_HEUR_SCORE = (
+    "least(greatest("
+    "0.20::DOUBLE * (CASE WHEN coalesce(duration_rec, 0.0) < 2 THEN 1 ELSE 0 END) "
+    "+ 0.20::DOUBLE * (CASE WHEN coalesce(rr_realized, 0.0) < 0.5 THEN 1 ELSE 0 END) "
+    "+ 0.15::DOUBLE * (CASE WHEN coalesce(profit, 0.0) < 0 THEN 1 ELSE 0 END) "
+    "+ 0.10::DOUBLE * (CASE WHEN coalesce(review_length, 0) = 0 THEN 1 ELSE 0 END) "
+    "+ 0.15::DOUBLE * (CASE WHEN coalesce(lots, 0.0) <= 0 THEN 1 ELSE 0 END) "
+    "+ 0.20::DOUBLE * (CASE WHEN coalesce(risk_distance, 0.0) = 0 THEN 1 ELSE 0 END), 0.0), 1.0)"
+)
+HEURISTIC_SCORE_SQL = (
+    f"WITH {HEURISTIC_CTE},\nscored AS (SELECT *, {_HEUR_SCORE} AS heuristic_score FROM heur)\n"
+    f"SELECT {_KEY}, heuristic_score, CASE WHEN heuristic_score <= 0.35 THEN 'Normal' "
+    "WHEN heuristic_score <= 0.65 THEN 'Warning' ELSE 'High Risk' END AS heuristic_label FROM scored"
+)
