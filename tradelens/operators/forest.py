@@ -53,9 +53,9 @@ def _choose_splits(x: np.ndarray, rows_sorted: np.ndarray, starts: np.ndarray, s
     """Per node (rows grouped by ``starts``): a split feature drawn uniformly among the
     features that vary in the node, and that feature's range; -1 where none varies.
 
-    Draws a feature uniformly and rejects it when constant in the node, which gives the
-    uniform choice among varying features; the few nodes still open after several
-    draws are settled by an exact scan of all features.
+    A few rounds draw a feature uniformly and reject it when constant in the node,
+    which gives the uniform choice among varying features cheaply; nodes still
+    open afterwards are settled by one exact scan of all features.
     """
     n_seg = starts.size
     d = x.shape[1]
@@ -64,7 +64,7 @@ def _choose_splits(x: np.ndarray, rows_sorted: np.ndarray, starts: np.ndarray, s
     hi_v = np.zeros(n_seg)
     open_ = sizes > 1
     seg_of_row = np.repeat(np.arange(n_seg), sizes)
-    for _ in range(8):
+    for _ in range(3):
         idx = np.flatnonzero(open_ & (chosen < 0))
         if idx.size == 0:
             return chosen, lo_v, hi_v
@@ -77,13 +77,26 @@ def _choose_splits(x: np.ndarray, rows_sorted: np.ndarray, starts: np.ndarray, s
         chosen[ok] = cand[ok]
         lo_v[ok] = mn[ok]
         hi_v[ok] = mx[ok]
-    for i in np.flatnonzero(open_ & (chosen < 0)):
-        block = x[rows_sorted[starts[i] : starts[i] + sizes[i]]]
-        mins, maxs = block.min(axis=0), block.max(axis=0)
-        varying = np.flatnonzero(maxs > mins)
-        if varying.size:
-            f = varying[min(int(rng.random() * varying.size), varying.size - 1)]
-            chosen[i], lo_v[i], hi_v[i] = f, mins[f], maxs[f]
+    rest = np.flatnonzero(open_ & (chosen < 0))
+    if rest.size == 0:
+        return chosen, lo_v, hi_v
+    # Exact scan of the remaining nodes: all features, vectorised over nodes.
+    in_rest = np.zeros(n_seg, dtype=bool)
+    in_rest[rest] = True
+    sub_rows = rows_sorted[in_rest[seg_of_row]]
+    sub_starts = np.r_[0, np.cumsum(sizes[rest])[:-1]]
+    cols = np.ascontiguousarray(x[sub_rows].T)
+    mins = np.minimum.reduceat(cols, sub_starts, axis=1).T
+    maxs = np.maximum.reduceat(cols, sub_starts, axis=1).T
+    varying = maxs > mins
+    n_var = varying.sum(axis=1)
+    has = n_var > 0
+    pick = np.minimum((rng.random(rest.size) * n_var).astype(np.int64), np.maximum(n_var - 1, 0))
+    f = np.argmax(np.cumsum(varying, axis=1) > pick[:, None], axis=1)
+    settled = rest[has]
+    chosen[settled] = f[has]
+    lo_v[settled] = mins[has, f[has]]
+    hi_v[settled] = maxs[has, f[has]]
     return chosen, lo_v, hi_v
 
 
@@ -99,7 +112,8 @@ def grow_forest(x: np.ndarray, n_total: int, seed_parts: tuple, trees: int = con
     depth = int(np.ceil(np.log2(max(m, 2))))
     slots = 2 ** (depth + 1) - 1
     rng = np.random.default_rng(_seed(*seed_parts))
-    sample = np.stack([rng.choice(n_pool, size=m, replace=False) for _ in range(trees)])  # (T, m)
+    # m distinct rows per tree: the first m of an independent random permutation each.
+    sample = np.argsort(rng.random((trees, n_pool)), axis=1)[:, :m]  # (T, m)
     xs = x[sample]  # (T, m, d)
     node = np.zeros((trees, m), dtype=np.int64)
     feat = np.full((trees, slots), -2, dtype=np.int64)
