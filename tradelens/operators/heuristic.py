@@ -69,6 +69,7 @@ def add_review_length(df: DataFrame) -> DataFrame:
 
 def add_symbol_sequence_features(df: DataFrame) -> DataFrame:
     """Same-symbol gap features, risk change without a daily reset, day counter and realised profit."""
+    df = sequence.with_day_key(df)
     w = sequence.trader_window()
     ws = sequence.day_window("symbol")
     df = df.withColumn(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.functions.parsing import flag
@@ -36,15 +36,13 @@ def add_move_capture(df: DataFrame) -> DataFrame:
 
 
 def add_risk_quartiles(df: DataFrame) -> DataFrame:
-    """Per trader q25 and q75 of risk_pct and q33 of duration_min (exact, linear), as window aggregates."""
-    wt = Window.partitionBy("trader_id")
-    return df.withColumns(
-        {
-            "__risk_q25": F.percentile("risk_pct", 0.25).over(wt),
-            "__risk_q75": F.percentile("risk_pct", 0.75).over(wt),
-            "__duration_q33": F.percentile("duration_min", 0.33).over(wt),
-        }
+    """Per trader q25 and q75 of risk_pct and q33 of duration_min (exact, linear), joined back on trader_id."""
+    quartiles = df.groupBy("trader_id").agg(
+        F.percentile("risk_pct", 0.25).alias("__risk_q25"),
+        F.percentile("risk_pct", 0.75).alias("__risk_q75"),
+        F.percentile("duration_min", 0.33).alias("__duration_q33"),
     )
+    return df.join(quartiles, "trader_id", "left")
 
 
 def add_risk_and_exit_flags(df: DataFrame) -> DataFrame:

@@ -146,32 +146,31 @@ def chronological_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trade_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each trade's position in its trader's time order."""
-    df = sequence.add_trade_sequence(typed_journal_of(spark, tables_dir).repartition("trader_id"))
+    df = sequence.add_sequence_features(typed_journal_of(spark, tables_dir))
     return df.select(*KEY, "trade_sequence")
 
 
 def trade_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minutes since the previous trade that day, overall and per symbol, and the first-trade flag."""
-    df = sequence.add_gaps(typed_journal_of(spark, tables_dir).repartition("trader_id"))
+    df = sequence.add_gaps(sequence.with_day_key(typed_journal_of(spark, tables_dir)))
     return df.select(*KEY, "gap_min", "symbol_gap_min", "first_trade_of_day")
 
 
 def day_session_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trades already opened that day, overall and within the session."""
-    df = sequence.add_day_counts(typed_journal_of(spark, tables_dir).repartition("trader_id"))
+    df = sequence.add_day_counts(typed_journal_of(spark, tables_dir))
     return df.select(*KEY, "trade_count_today_before_trade", "session_trade_count_before_trade")
 
 
 def realized_pnl_before(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profit realised that day before each trade opened."""
-    df = sequence.add_realized_pnl_before(typed_journal_of(spark, tables_dir).repartition("trader_id"))
+    df = sequence.add_realized_pnl_before(typed_journal_of(spark, tables_dir))
     return df.select(*KEY, "cum_pnl_today_before_trade")
 
 
 def streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Win and loss run lengths, the previous trade's runs that day and whether it lost."""
-    df = typed_journal_of(spark, tables_dir).repartition("trader_id")
-    df = sequence.add_streaks(sequence.add_outcome_duration(df))
+    df = sequence.add_sequence_features(typed_journal_of(spark, tables_dir))
     return df.select(
         *KEY, "result", "win_streak", "loss_streak", "prev_win_streak", "prev_loss_streak", "prev_trade_lose"
     )
@@ -179,14 +178,13 @@ def streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def risk_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Risk minus the previous trade's risk that day."""
-    df = sequence.add_risk_change(typed_journal_of(spark, tables_dir).repartition("trader_id"))
+    df = sequence.add_risk_change(typed_journal_of(spark, tables_dir))
     return df.select(*KEY, "risk_change")
 
 
 def rolling_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Win rate, interval and risk over the five previous trades, and risk against that mean."""
-    df = typed_journal_of(spark, tables_dir).repartition("trader_id")
-    df = sequence.add_rolling_means(sequence.add_gaps(sequence.add_outcome_duration(df)))
+    df = sequence.add_sequence_features(typed_journal_of(spark, tables_dir))
     return df.select(
         *KEY, "rolling_winrate_5", "rolling_avg_interval_5", "rolling_avg_risk_5", "risk_vs_rolling_avg"
     )
