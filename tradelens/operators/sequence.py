@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tradelens import config
 from tradelens.functions.parsing import flag, minutes_between
+from tradelens.sources.workspace import cut_lineage
 
 # Day key: the open date, with undated trades on a day after every real one.
 DAY = "__day"
@@ -273,6 +274,9 @@ def add_sequence_across_days(df: DataFrame) -> DataFrame:
             "__prev_in_day": F.collect_list(_carry_item()).over(wd.rowsBetween(-5, -1)),
         }
     )
+    # The per-day summary and the rows both come from here: materialise once so
+    # the journal is not read and typed again for each branch.
+    df = cut_lineage(df)
 
     days = df.groupBy("trader_id", DAY).agg(
         F.count(F.lit(1)).alias("__d_n"),
