@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelens import config
+from tradelens.operators.quantiles import exact_quantiles
 
 KEY = ["trader_id", "source_file", "source_row"]
 
@@ -309,7 +310,9 @@ def calibrate_scores(scores: DataFrame, contamination: float = config.CONTAMINAT
     ``scores`` carries ``neg_score`` and the boolean ``is_fit``.
     """
     fit = scores.where(F.col("is_fit"))
-    offsets = fit.groupBy("trader_id", "model").agg(F.percentile("neg_score", contamination).alias("offset"))
+    offsets = exact_quantiles(
+        fit, ["trader_id", "model"], {"s": F.col("neg_score")}, {"offset": ("s", contamination)}
+    )
     return (
         fit.join(offsets, ["trader_id", "model"])
         .groupBy("trader_id", "model", "offset")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.functions.parsing import flag
+from tradelens.operators.quantiles import exact_quantiles
 
 
 def add_move_capture(df: DataFrame) -> DataFrame:
@@ -37,10 +38,11 @@ def add_move_capture(df: DataFrame) -> DataFrame:
 
 def add_risk_quartiles(df: DataFrame) -> DataFrame:
     """Per trader q25 and q75 of risk_pct and q33 of duration_min (exact, linear), joined back on trader_id."""
-    quartiles = df.groupBy("trader_id").agg(
-        F.percentile("risk_pct", 0.25).alias("__risk_q25"),
-        F.percentile("risk_pct", 0.75).alias("__risk_q75"),
-        F.percentile("duration_min", 0.33).alias("__duration_q33"),
+    quartiles = exact_quantiles(
+        df,
+        ["trader_id"],
+        {"risk": F.col("risk_pct"), "duration": F.col("duration_min")},
+        {"__risk_q25": ("risk", 0.25), "__risk_q75": ("risk", 0.75), "__duration_q33": ("duration", 0.33)},
     )
     return df.join(quartiles, "trader_id", "left")
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelens import config
+from tradelens.operators.quantiles import exact_quantiles
 
 KEY = ["trader_id", "source_file", "source_row"]
 
@@ -28,8 +29,11 @@ def numeric_stats(df: DataFrame, features: list[str], fit_col: str | None = None
     """
     fit = F.col(fit_col) if fit_col else F.lit(True)
     rows = df.where(fit) if fit_col else df
-    medians = rows.groupBy("trader_id").agg(
-        *[F.percentile(F.col(f), 0.5).alias(f"med__{_safe(f)}") for f in features]
+    medians = exact_quantiles(
+        rows,
+        ["trader_id"],
+        {f: F.col(f) for f in features},
+        {f"med__{_safe(f)}": (f, 0.5) for f in features},
     )
     filled = rows.select("trader_id", *features).join(medians, "trader_id")
     moments = filled.groupBy("trader_id").agg(

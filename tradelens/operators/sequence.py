@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tradelens import config
 from tradelens.functions.parsing import flag, minutes_between
+from tradelens.operators.quantiles import exact_quantiles
 from tradelens.sources.workspace import cut_lineage
 
 # Day key: the open date, with undated trades on a day after every real one.
@@ -194,15 +195,17 @@ def add_rolling_means(df: DataFrame) -> DataFrame:
 def add_trader_thresholds(df: DataFrame) -> DataFrame:
     """Per trader: q25 of gap, q75 of the day counter, largest previous loss streak.
 
-    A grouped aggregate (partial on the map side, one narrow value column per
-    metric) joined back on trader_id.
+    Exact quantiles computed without gathering a trader's values in one task,
+    joined back on trader_id.
     """
-    thresholds = df.groupBy("trader_id").agg(
-        F.percentile("gap_min", 0.25).alias("__gap_q25"),
-        F.percentile("trade_count_today_before_trade", 0.75).alias("__count_q75"),
-        F.max("prev_loss_streak").alias("__max_prev_loss"),
+    quantiles = exact_quantiles(
+        df,
+        ["trader_id"],
+        {"gap": F.col("gap_min"), "count": F.col("trade_count_today_before_trade")},
+        {"__gap_q25": ("gap", 0.25), "__count_q75": ("count", 0.75)},
     )
-    return df.join(thresholds, "trader_id", "left")
+    longest = df.groupBy("trader_id").agg(F.max("prev_loss_streak").alias("__max_prev_loss"))
+    return df.join(quantiles.join(longest, "trader_id"), "trader_id", "left")
 
 
 def add_pressure(df: DataFrame) -> DataFrame:
