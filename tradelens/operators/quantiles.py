@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradelens.sources.workspace import cut_lineage
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
@@ -41,7 +43,9 @@ def exact_quantiles(
         ),
     ).select(*group, F.col("__mv.m").alias("__metric"), F.col("__mv.v").alias("__v"))
     keys = [*group, "__metric"]
-    ordered = (
+    # Row ids depend on the order rows arrive in, so the ranked values are
+    # materialised once and both the counts and the picks read the same copy.
+    ordered = cut_lineage(
         long.where(F.col("__v").isNotNull())
         .repartitionByRange(parts, *keys, "__v")
         .sortWithinPartitions(*keys, "__v")
