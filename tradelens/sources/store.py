@@ -2,8 +2,8 @@
 
 Each stored row keeps a few typed columns and the whole scored trade as a JSON
 object of strings. Writes never modify files in place: an append adds files,
-a replacement writes a complete new snapshot folder and then moves a small
-pointer file, so readers see either the old or the new store.
+a replacement writes a complete new snapshot folder and then adds a newer
+pointer to it, so readers see either the old or the new store.
 """
 
 from __future__ import annotations
