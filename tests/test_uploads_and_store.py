@@ -18,6 +18,7 @@ UPLOADED = dt.datetime(2025, 10, 1, 9, 0, 0)
 
 
 def _headers(spark, headers):
+    # A made-up upload of one file for the test.
     return spark.createDataFrame(
         [("up.xlsx", 7, UPLOADED, headers)],
         "source_file string, trader_id long, uploaded_at timestamp_ntz, headers array<string>",
@@ -56,6 +57,7 @@ def test_header_report_and_alignment(spark):
 
 
 def _scored(spark):
+    # Made-up journal lines for the test, with a review holding a line break and a comma.
     rows = [
         {"symbol": "EURUSD", "side": "Buy", "open_time": f"2025-10-0{d} 10:00", "close_time": f"2025-10-0{d} 10:30",
          "profit": p, "risk_pct": "0.5", "short_review": "made-up review\nsecond line, with comma"}
