@@ -11,6 +11,7 @@ from tradelens.plans import journal_sql as S
 KEY = ["trader_id", "source_file", "source_row"]
 
 CASES = [
+    ("typed_journal", S.TYPED_JOURNAL_SQL, KEY),
     ("timestamp_parse", S.TIMESTAMP_PARSE_SQL, KEY),
     ("numeric_parse", S.NUMERIC_PARSE_SQL, KEY),
     ("label_coerce", S.LABEL_COERCE_SQL, KEY),
@@ -33,3 +34,10 @@ def test_matches_reference_sql(spark, medium_dir, name, sql, key):
 def test_odd_rows_match_reference_sql(spark, odd_dir, name, sql, key):
     """Nulls, repeated deliveries and repeated keys give the same answers."""
     assert_same(getattr(J, name)(spark, odd_dir), sql, odd_dir, key)
+
+
+def test_upserted_journal_equals_typed_journal(spark, small_dir):
+    """Merging the later arrivals into the earlier table (twice) gives the typed journal of everything."""
+    from tradelens.plans import journal_jobs
+
+    assert_same(journal_jobs.journal_upsert(spark, small_dir), S.TYPED_JOURNAL_SQL, small_dir, KEY)
