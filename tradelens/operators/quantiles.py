@@ -34,8 +34,6 @@ def exact_quantiles(
     (value name, probability). Nulls are skipped; a group with no value for a
     metric gets null.
     """
-    spark = df.sparkSession
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), spark.sparkContext.defaultParallelism)
     long = df.select(
         *group,
         F.explode(F.array(*[F.struct(F.lit(k).alias("m"), v.cast("double").alias("v")) for k, v in values.items()])).alias(
@@ -47,7 +45,7 @@ def exact_quantiles(
     # materialised once and both the counts and the picks read the same copy.
     ordered = cut_lineage(
         long.where(F.col("__v").isNotNull())
-        .repartitionByRange(parts, *keys, "__v")
+        .repartitionByRange(*keys, "__v")
         .sortWithinPartitions(*keys, "__v")
         .withColumn("__id", F.monotonically_increasing_id())
     )

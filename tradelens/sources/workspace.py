@@ -50,16 +50,25 @@ def keep(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def spread_small_partitions(spark: SparkSession):
-    """Keep every shuffle partition as its own task while CPU-heavy Python stages run.
+    """Let adaptive execution merge shuffle partitions by count, not by bytes, while CPU-heavy Python stages run.
 
-    Adaptive execution merges partitions by bytes; for grouped model fitting the
-    bytes are small but each group is expensive, so merging would serialise the
-    work. The previous setting is restored afterwards.
+    Grouped model fitting moves few bytes but each group is expensive; merging by
+    bytes would put every group in one task. With a tiny minimum partition size
+    adaptive execution still merges empty partitions but keeps about one
+    partition per core. Previous settings are restored afterwards.
     """
-    key = "spark.sql.adaptive.coalescePartitions.enabled"
-    before = spark.conf.get(key, "true")
-    spark.conf.set(key, "false")
+    keys = {
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "true",
+    }
+    before = {k: spark.conf.get(k, None) for k in keys}
+    for k, v in keys.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
