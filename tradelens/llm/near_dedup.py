@@ -137,22 +137,21 @@ def _confirm_pairs(group: pd.DataFrame) -> pd.DataFrame:
 
 
 def _candidates(classes: DataFrame) -> DataFrame:
-    """Classes that share a band with another, once per such band, and how many share it."""
+    """Classes that share a band with another, once per such band, with how many share it
+    and the band's hub."""
     key = [
         F.xxhash64(F.lit(band), F.substring("registers", band * _BAND_BYTES + 1, _BAND_BYTES)) for band in range(BANDS)
     ]
     bands = classes.select("set_key", F.posexplode(F.array(*key)).alias("band_no", "band"))
     shared = bands.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
-    return bands.join(shared, "band")
+    members = cut_lineage(bands.join(shared, "band"))
+    weight = members.groupBy("set_key").agg(F.sum("members").alias("weight"))
+    hubs = members.join(weight, "set_key").groupBy("band").agg(F.max(F.struct("weight", "set_key")).alias("best"))
+    return members.join(hubs.select("band", F.col("best.set_key").alias("hub")), "band")
 
 
 def _hub_links(members: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
-    weight = members.groupBy("set_key").agg(F.sum("members").alias("weight"))
-    weighed = members.select("band", "set_key").join(weight, "set_key")
-    hubs = weighed.groupBy("band").agg(F.max(F.struct("weight", "set_key")).alias("hub"))
-    pairs = (
-        weighed.join(hubs, "band").select("set_key", F.col("hub.set_key").alias("hub")).where("set_key <> hub").distinct()
-    )
+    pairs = members.where("set_key <> hub").select("set_key", "hub").distinct()
     own = classes.select("set_key", "n_shingles", "registers")
     other = own.toDF("hub", "hub_shingles", "hub_registers")
 
@@ -180,7 +179,8 @@ def _hub_links(members: DataFrame, classes: DataFrame, texts: DataFrame) -> Data
 
 
 def _remaining_links(members: DataFrame, classes: DataFrame, texts: DataFrame, found: DataFrame) -> DataFrame:
-    known = members.join(found.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
+    # A band's hub has been compared with all others in it, so it is left out here.
+    known = members.where("members > 2 and set_key <> hub").join(found.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
         "component", F.coalesce("component", "set_key")
     )
     mixed = known.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
