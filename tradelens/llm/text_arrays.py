@@ -19,6 +19,8 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Bytes between plain words, free of case and punctuation: all ASCII but letters and digits.
+PUNCTUATION = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -69,10 +71,10 @@ class Block:
         self.data, self.bounds, self.first = data, bounds, first
         self.size = len(bounds) - 1
 
-    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start byte, end byte and text number of every word."""
+    def words(self, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start byte, end byte and text number of every word; ``between`` marks the bytes between words."""
         inside = np.zeros(len(self.data) + 1, dtype=bool)
-        np.logical_not(_SPACE[self.data], out=inside[1:])
+        np.logical_not(between[self.data], out=inside[1:])
         before = inside[:-1].copy()
         filled = self.bounds[:-1] < self.bounds[1:]
         before[self.bounds[:-1][filled]] = False
