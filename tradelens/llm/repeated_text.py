@@ -25,6 +25,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 from tradelens.llm.suffix_intervals import repeated_starts
 from tradelens.llm.text_arrays import Block, blocks, mix, prefix_sums, span_hashes
@@ -168,7 +169,10 @@ def _repeated_ranges(runs: DataFrame, source: DataFrame) -> DataFrame:
     return fully.select("doc_id", "text_key", "start", "strings").unionByName(partly)
 
 
-@F.pandas_udf("struct<kept: binary, removed: array<struct<start: int, end: int>>>")
+_SPAN = StructType([StructField("start", IntegerType()), StructField("end", IntegerType())])
+
+
+@F.pandas_udf(StructType([StructField("kept", BinaryType()), StructField("removed", ArrayType(_SPAN))]))
 def _cut(texts: pd.Series, starts: pd.Series, strings: pd.Series) -> pd.DataFrame:
     kept, removed = [], []
     for text, start, count in zip(texts, starts, strings):

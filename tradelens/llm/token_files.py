@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tradelens.llm.text_arrays import Block, blocks, prefix_sums, span_hashes, mix
 from tradelens.sources.workspace import new_work_dir
@@ -158,7 +159,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-@F.arrow_udf("bigint")
+@F.arrow_udf(LongType())
 def ids_crc32(tokens: pa.Array) -> pa.Array:
     """Checksum of a token list as little-endian unsigned 32-bit integers."""
     ids = tokens.values.to_numpy(zero_copy_only=False).astype("<u4")
