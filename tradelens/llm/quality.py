@@ -15,12 +15,13 @@ from tradelens.llm.text_statistics import count, shares
 
 TRAINING_PER_CLASS = 4000
 _WORST = 5
+_FEATURES = 8 + _WORST + 3
 
 
 def document_statistics(texts: pa.Array) -> np.ndarray:
     """Features of every text: shares over the whole text, the largest share that any of
     its lines has, and how many lines repeat or end a sentence."""
-    parts = [np.zeros((0, 8 + _WORST + 3))]
+    parts = [np.zeros((0, _FEATURES))]
     for block in blocks(texts):
         counts = count(block)
         worst = np.zeros((block.size, _WORST))
@@ -47,7 +48,7 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     sample = training_rows(docs, labels, "quality", TRAINING_PER_CLASS)
     rows = sample.select(_statistics("text").alias("features"), "label").toPandas()
     rows = rows.sort_values("label", kind="stable", ignore_index=True)
-    features = np.array(rows.features.tolist(), dtype=np.float64).reshape(len(rows), -1)
+    features = np.array(rows.features.tolist(), dtype=np.float64).reshape(-1, _FEATURES)
     trees = boosted_trees.fit(features, rows.label.to_numpy(dtype=np.float64))
 
     @F.arrow_udf("double")
