@@ -22,6 +22,7 @@ def components(links: DataFrame) -> DataFrame:
     edges = cut_lineage(
         links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
     )
+    state = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
@@ -37,10 +38,12 @@ def components(links: DataFrame) -> DataFrame:
             .where("a <> b")
             .distinct()
         )
-        same = step.count() == edges.count() and step.join(edges, ["a", "b"], "left_anti").isEmpty()
+        # Two different link tables agree in both sums with a chance of 2 ** -64 at most.
+        seen = step.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         edges = step
-        if same:
+        if seen == state:
             break
+        state = seen
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     )

@@ -236,7 +236,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     found = components(links)
     more = cut_lineage(_remaining_links(members, classes, texts, found))
     if not more.isEmpty():
-        found = components(links.unionByName(more))
+        # What is known already enters as one link per class, so few steps remain.
+        found = components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
     named = (
         found.join(classes.select(F.col("set_key").alias("node"), "first_id"), "node")
         .groupBy("component")
