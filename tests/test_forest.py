@@ -74,3 +74,17 @@ def test_spark_fit_score_laws(spark):
     again = forest.score_rows(inputs.repartition(7), forests).orderBy("trader_id", "source_row").collect()
     first = forest.score_rows(inputs, forests).orderBy("trader_id", "source_row").collect()
     assert [r.neg_score for r in again] == [r.neg_score for r in first]
+
+
+def test_every_fit_row_can_be_drawn(spark):
+    n = 90_000
+    numbers = forest.draw_rows(n, (42, 1, "live"))
+    assert numbers.shape == (300, 256) and all(len(set(tree)) == 256 for tree in numbers.tolist())
+    assert np.histogram(numbers, bins=30, range=(0, n))[0].min() > 2000
+    rows = spark.range(25_000).select(
+        (F.col("id") % 2).alias("trader_id"), F.lit("live").alias("model"), F.lit("f").alias("source_file"), F.col("id").alias("source_row")
+    )
+    per = forest.number_rows(rows).groupBy("trader_id").agg(
+        F.min("number").alias("low"), F.max("number").alias("high"), F.count_distinct("number").alias("n")
+    )
+    assert {(r.low, r.high, r.n) for r in per.collect()} == {(0, 12_499, 12_500)}

@@ -56,7 +56,7 @@ def parse_timestamp(cell: Column) -> Column:
 
 def parse_decimal(cell: Column, comma_as_point: bool = True) -> Column:
     """Parse a money or price cell: trim, optionally read commas as points, then a plain decimal or null."""
-    t = F.trim(cell)
+    t = unicode_strip(cell)
     if comma_as_point:
         t = F.translate(t, ",", ".")
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
@@ -81,7 +81,7 @@ def coerce_label(cell: Column, yes_no: bool = True) -> Column:
 
 def label_source(source: Column, label: Column) -> Column:
     """Provenance of a label: the supplied source trimmed and lower-cased, else 'manual' when known, else ''."""
-    given = F.lower(F.trim(F.coalesce(source, F.lit(""))))
+    given = F.lower(unicode_strip(F.coalesce(source, F.lit(""))))
     return F.when((given == "") & label.isNotNull(), F.lit("manual")).otherwise(given)
 
 
@@ -118,8 +118,20 @@ def assign_session(open_time: Column, open_date: Column, supplied: Column) -> Co
 
 
 def minutes_between(start: Column, end: Column) -> Column:
-    """Fractional minutes from ``start`` to ``end``, microsecond precision; null when either is null."""
-    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(60_000_000.0)
+    """Fractional minutes from ``start`` to ``end`` on the wall clock, whatever the session's time zone.
+
+    Microsecond precision; null when either is null."""
+
+    def micros(time: Column) -> Column:
+        minute = F.unix_date(time.cast("date")).cast("long") * 1440 + F.hour(time) * 60 + F.minute(time)
+        return minute * 60_000_000 + (F.extract(F.lit("SECOND"), time) * 1_000_000).cast("long")
+
+    return (micros(end) - micros(start)) / F.lit(60_000_000.0)
+
+
+def time_text(time: Column) -> Column:
+    """A zone-free time as 'yyyy-MM-dd HH:mm:ss'."""
+    return F.substring(time.cast("timestamp_ntz").cast("string"), 1, 19)
 
 
 def flag(condition: Column) -> Column:

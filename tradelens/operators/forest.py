@@ -1,8 +1,8 @@
 """Isolation forests per trader and model (Liu, Ting and Zhou, ICDM 2008).
 
-Spark does the distributed work: it draws a bounded, hash-based pool of each
-trader's fit rows, runs one fit per (trader, model) with ``applyInPandas``,
-scores every row with ``cogroup`` against its trader's model (salted into
+Spark does the distributed work: it numbers each trader's fit rows, brings the
+rows that the trees draw together, runs one fit per (trader, model) with
+``applyInPandas``, scores every row with ``cogroup`` against its trader's model (salted into
 buckets so that a very large account is spread over many tasks), and derives
 offsets, flags and the min-max drift score with grouped aggregates.
 
@@ -13,10 +13,11 @@ time, so Python overhead does not grow with the number of nodes.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,9 +26,8 @@ from tradelens.operators.quantiles import exact_quantiles
 
 KEY = ["trader_id", "source_file", "source_row"]
 
-# A trader's fit rows beyond this many are sampled uniformly before fitting;
-# every tree draws at most MAX_SAMPLES rows, so trees see a uniform subsample either way.
-POOL_CAP = config.TREE_COUNT * config.MAX_SAMPLES
+# Fit rows numbered together in one window; larger accounts are split into such parts.
+NUMBERED_ROWS = 10_000
 # Rows of one trader scored together in one group; larger accounts are split into buckets.
 SCORE_BUCKET_ROWS = 200_000
 
@@ -101,20 +101,34 @@ def _choose_splits(x: np.ndarray, rows_sorted: np.ndarray, starts: np.ndarray, s
     return chosen, lo_v, hi_v
 
 
-def grow_forest(x: np.ndarray, n_total: int, seed_parts: tuple, trees: int = config.TREE_COUNT):
-    """Grow ``trees`` isolation trees on the rows of ``x``.
+def draw_rows(n: int, seed_parts: tuple, trees: int = config.TREE_COUNT) -> np.ndarray:
+    """For each tree, min(MAX_SAMPLES, n) distinct row numbers from 0 to n - 1."""
+    m = min(config.MAX_SAMPLES, n)
+    if m == n:
+        return np.broadcast_to(np.arange(n), (trees, n))
+    rng = np.random.default_rng(_seed(*seed_parts, "rows"))
+    return np.stack([rng.choice(n, m, replace=False) for _ in range(trees)])
+
+
+def grow_forest(
+    x: np.ndarray, n_total: int, seed_parts: tuple, trees: int = config.TREE_COUNT, numbers: np.ndarray | None = None
+):
+    """Grow ``trees`` isolation trees, each on its drawn rows out of ``n_total``.
+
+    ``x`` holds the drawn rows in the order of their ``numbers`` (all rows when None).
 
     Returns (depth, feat, thr): complete-tree layout with 2**(depth+1)-1 slots per
     tree; ``feat`` is the split feature (-1 at a leaf), ``thr`` the split point,
     or at a leaf its path length (depth + c(leaf size)).
     """
-    n_pool, d = x.shape
-    m = int(min(config.MAX_SAMPLES, n_total, n_pool))
+    d = x.shape[1]
+    sample = draw_rows(n_total, seed_parts, trees)  # (T, m)
+    if numbers is not None:
+        sample = np.searchsorted(numbers, sample)
+    m = sample.shape[1]
     depth = int(np.ceil(np.log2(max(m, 2))))
     slots = 2 ** (depth + 1) - 1
     rng = np.random.default_rng(_seed(*seed_parts))
-    # m distinct rows per tree: the first m of an independent random permutation each.
-    sample = np.argsort(rng.random((trees, n_pool)), axis=1)[:, :m]  # (T, m)
     xs = x[sample]  # (T, m, d)
     node = np.zeros((trees, m), dtype=np.int64)
     feat = np.full((trees, slots), -2, dtype=np.int64)
@@ -207,13 +221,13 @@ TREES_SCHEMA = T.StructType(
 
 
 def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(["source_file", "source_row"], kind="stable")
+    pdf = pdf.sort_values("number", kind="stable")
     trader, model = int(pdf["trader_id"].iloc[0]), str(pdf["model"].iloc[0])
     n_total = int(pdf["n_fit"].iloc[0])
     x = np.array([np.asarray(v, dtype=np.float64) for v in pdf["x"]], dtype=np.float64)
     if x.ndim == 1:
         x = x.reshape(len(pdf), -1)
-    depth, m, feat, thr = grow_forest(x, n_total, (config.SEED, trader, model))
+    depth, m, feat, thr = grow_forest(x, n_total, (config.SEED, trader, model), numbers=pdf["number"].to_numpy())
     return pd.DataFrame(
         {
             "trader_id": [trader],
@@ -228,26 +242,47 @@ def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def _uniform(*cols) -> F.Column:
-    """A uniform [0, 1) number from a hash of the columns; stable across runs and partitionings."""
-    h = F.xxhash64(F.lit(config.SEED), *cols)
-    return (F.abs(h % F.lit(1_000_000_007)) / F.lit(1_000_000_007.0)).cast("double")
+def _drawn_numbers(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The row numbers that the trees of each (trader, model) draw, once each."""
+    for pdf in groups:
+        for trader, model, n in zip(pdf["trader_id"], pdf["model"], pdf["n_fit"]):
+            drawn = np.unique(draw_rows(int(n), (config.SEED, int(trader), str(model)))[: None if n > config.MAX_SAMPLES else 1])
+            yield pd.DataFrame({"trader_id": trader, "model": model, "n_fit": n, "number": drawn})
+
+
+def number_rows(fit_rows: DataFrame) -> DataFrame:
+    """Number the rows of each (trader_id, model) from 0 and add their count, n_fit.
+
+    Rows are dealt into parts of about NUMBERED_ROWS, numbered inside their part, and
+    shifted by the rows of earlier parts, so a large account is never in one window.
+    """
+    group = ["trader_id", "model"]
+    counts = fit_rows.groupBy(*group).agg(F.count(F.lit(1)).alias("n_fit"))
+    parts = F.ceil(F.col("n_fit") / NUMBERED_ROWS)
+    dealt = fit_rows.join(counts, group).withColumn("part", F.pmod(F.xxhash64("source_file", "source_row"), parts))
+    inside = Window.partitionBy(*group, "part").orderBy("source_file", "source_row")
+    sizes = dealt.groupBy(*group, "part").agg(F.count(F.lit(1)).alias("size"))
+    earlier = F.sum("size").over(Window.partitionBy(*group).orderBy("part")) - F.col("size")
+    return (
+        dealt.withColumn("inside", F.row_number().over(inside) - 1)
+        .join(sizes.select(*group, "part", earlier.alias("earlier")), [*group, "part"])
+        .withColumn("number", F.col("earlier") + F.col("inside"))
+        .drop("part", "inside", "earlier")
+    )
 
 
 def fit_forests(inputs: DataFrame, fit_col: str = "is_fit") -> DataFrame:
     """One forest per (trader_id, model) from the fit rows of ``inputs`` (columns: key, model, x, fit flag).
 
-    Fit rows beyond the pool cap are sampled uniformly by hash, so a very large
-    account still fits within one task's memory.
+    Every tree draws from all fit rows. Only drawn rows travel to the fit: at most
+    TREE_COUNT x MAX_SAMPLES, however large the account.
     """
-    fit_rows = inputs.where(F.col(fit_col))
-    counts = fit_rows.groupBy("trader_id", "model").agg(F.count(F.lit(1)).alias("n_fit"))
-    pool = (
-        fit_rows.join(counts, ["trader_id", "model"])
-        .where(_uniform(F.col("trader_id"), F.col("source_file"), F.col("source_row")) * F.col("n_fit") < POOL_CAP)
-        .select("trader_id", "model", "source_file", "source_row", "n_fit", "x")
-    )
-    return pool.groupBy("trader_id", "model").applyInPandas(_fit_group, TREES_SCHEMA)
+    group = ["trader_id", "model"]
+    fit_rows = inputs.where(F.col(fit_col)).select(*group, "source_file", "source_row", "x")
+    counts = fit_rows.groupBy(*group).agg(F.count(F.lit(1)).alias("n_fit"))
+    drawn = counts.mapInPandas(_drawn_numbers, "trader_id long, model string, n_fit long, number long")
+    rows = number_rows(fit_rows).join(drawn.drop("n_fit"), [*group, "number"])
+    return rows.groupBy(*group).applyInPandas(_fit_group, TREES_SCHEMA)
 
 
 SCORES_SCHEMA = T.StructType(

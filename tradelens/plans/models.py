@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens import config
@@ -35,8 +35,8 @@ class FittedModels:
 def eligible(features_df: DataFrame, min_trades: int = config.MIN_TRADES, fit_col: str | None = None) -> DataFrame:
     """Rows of traders with at least ``min_trades`` (fit) trades."""
     counted = F.col(fit_col) if fit_col else F.lit(True)
-    n = F.count_if(counted).over(Window.partitionBy("trader_id"))
-    return features_df.withColumn("__n", n).where(F.col("__n") >= min_trades).drop("__n")
+    enough = features_df.groupBy("trader_id").agg(F.count_if(counted).alias("__n")).where(F.col("__n") >= min_trades)
+    return features_df.join(enough.select("trader_id"), "trader_id", "left_semi")
 
 
 def fit_and_score(
@@ -177,10 +177,12 @@ def dual_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def chronological_split_of(features_df: DataFrame) -> DataFrame:
     """split = 'train' for the first floor(n * 0.7) trades of each trader, else 'test'."""
-    n = F.count(F.lit(1)).over(Window.partitionBy("trader_id"))
-    cut = F.floor(n.cast("double") * F.lit(0.7))
-    return features_df.withColumn(
-        "split", F.when(F.col("trade_sequence") <= cut, F.lit("train")).otherwise(F.lit("test"))
+    cut = F.floor(F.count(F.lit(1)).cast("double") * F.lit(0.7))
+    cuts = features_df.groupBy("trader_id").agg(cut.alias("__cut"))
+    return (
+        features_df.join(cuts, "trader_id")
+        .withColumn("split", F.when(F.col("trade_sequence") <= F.col("__cut"), F.lit("train")).otherwise(F.lit("test")))
+        .drop("__cut")
     )
 
 

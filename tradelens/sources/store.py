@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelens import config
-from tradelens.functions.parsing import DECIMAL_PATTERN
+from tradelens.functions.parsing import DECIMAL_PATTERN, time_text
 from tradelens.sources.snapshots import current_snapshot, read_table, write_snapshot
 
 STORE_COLUMNS = [
@@ -74,13 +74,15 @@ def stored_time(text: Column) -> Column:
     """'yyyy-MM-dd HH:mm:ss' text as TIMESTAMP_NTZ; 'NaT' and anything else null."""
     return F.when(
         text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
-        F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz"),
+        text.try_cast("timestamp_ntz"),
     )
 
 
 def iso_time(text: Column) -> Column:
     """ISO 'yyyy-MM-ddTHH:mm:ss[.ffffff]' text as TIMESTAMP_NTZ."""
-    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")).cast("timestamp_ntz")
+    return F.when(
+        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{6})?$"), text.try_cast("timestamp_ntz")
+    )
 
 
 def load_store(store: DataFrame) -> DataFrame:
@@ -129,7 +131,6 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
 
 def to_store_rows(scored: DataFrame, created_at: str, model_version: str = config.MODEL_VERSION) -> DataFrame:
     """Store records of a scored run (without ids): typed columns plus the whole row as JSON of strings."""
-    ts_text = "yyyy-MM-dd HH:mm:ss"
     json_fields = [c for c in scored.columns if not c.startswith("__")]
     as_text = F.to_json(
         F.struct(
@@ -143,8 +144,8 @@ def to_store_rows(scored: DataFrame, created_at: str, model_version: str = confi
         F.col("trader_id").cast("string").alias("trader_id"),
         F.col("source_row_id").alias("trade_id"),
         F.col("symbol"),
-        F.coalesce(F.date_format("open_time", ts_text), F.lit("NaT")).alias("open_time"),
-        F.coalesce(F.date_format("close_time", ts_text), F.lit("NaT")).alias("close_time"),
+        F.coalesce(time_text(F.col("open_time")), F.lit("NaT")).alias("open_time"),
+        F.coalesce(time_text(F.col("close_time")), F.lit("NaT")).alias("close_time"),
         F.col("side"),
         F.coalesce(F.col("profit"), F.lit(0.0)).alias("profit"),
         F.col("session"),
@@ -161,7 +162,7 @@ def _json_text(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.BooleanType):
         return F.when(c, F.lit("True")).when(~c, F.lit("False"))
     if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+        return time_text(c)
     return c.cast("string")
 
 

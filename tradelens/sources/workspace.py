@@ -11,7 +11,6 @@ from __future__ import annotations
 import uuid
 from contextlib import contextmanager
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -23,6 +22,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         configured = f"{warehouse.rstrip('/')}/_tradelens_checkpoints"
     sc.setCheckpointDir(configured)
@@ -43,11 +44,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def keep(df: DataFrame) -> DataFrame:
-    """Cache a reused intermediate in memory and on local disk (recomputed from lineage if lost)."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 @contextmanager
 def spread_small_partitions(spark: SparkSession):
     """Let adaptive execution merge shuffle partitions by count, not by bytes, while CPU-heavy Python stages run.
