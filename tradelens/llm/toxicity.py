@@ -23,6 +23,7 @@ from tradelens.llm.text_arrays import PUNCTUATION, blocks
 
 TRAINING_PER_CLASS = 2500
 _WIDTHS, _FILTERS, _DIMS, _SLOT_BITS = (1, 2, 3), 8, 8, 22
+_WORDS_AT_ONCE = 150_000
 _EPOCHS, _BATCH, _RATE = 6, 64, 0.05
 
 
@@ -48,7 +49,15 @@ class Network:
         ]
 
     def scores(self, rows: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Scores of consecutive texts; one without words scores as its bias alone."""
+        """Scores of consecutive texts, some at a time; one without words scores as its bias alone."""
+        found, low = [np.zeros(0)], 0
+        while low < len(bounds) - 1:
+            high = max(int(np.searchsorted(bounds, bounds[low] + _WORDS_AT_ONCE, side="right")) - 1, low + 1)
+            found.append(self._scores(rows[bounds[low] : bounds[high]], bounds[low : high + 1] - bounds[low]))
+            low = high
+        return np.concatenate(found)
+
+    def _scores(self, rows: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         pooled = np.zeros((len(bounds) - 1, len(self.weights)), dtype=np.float32)
         filled = np.flatnonzero(np.diff(bounds) > 0)
         if len(filled):
