@@ -214,7 +214,6 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     doc_id takes part but never names a group that has another id. An empty table gives
     an empty result.
     """
-    spark = docs.sparkSession
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
     signed = cut_lineage(source.mapInArrow(_sign, _SIGNED))
     classes = cut_lineage(

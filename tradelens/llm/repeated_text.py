@@ -115,7 +115,6 @@ def _search(group: pd.DataFrame) -> pd.DataFrame:
 
 def _repeated_ranges(runs: DataFrame, source: DataFrame) -> DataFrame:
     """Ranges of strings (doc_id, text_key, start, strings) that occur more than once."""
-    spark = runs.sparkSession
     shared = runs.groupBy("anchor").agg(F.count("*").alias("uses")).where("uses > 1").select("anchor")
     hits = cut_lineage(runs.join(shared, "anchor"))
     distinct = hits.groupBy("anchor", "run").agg(
