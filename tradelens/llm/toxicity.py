@@ -3,7 +3,8 @@
 Plain words are hashed to embeddings; filters one, two and three words wide slide over
 the text, each keeps its strongest response, and a logistic layer weighs them. Words
 seen in fewer than three training texts share one embedding. Training (NumPy, on the
-driver, over at most TRAINING_PER_CLASS labelled texts of each class) starts the first
+driver, over at most TRAINING_PER_CLASS labelled texts of each class, which arrive as
+hashed words) starts the first
 embedding dimension from how much more often a word stands in toxic texts, then descends
 the log loss; only the strongest responses carry a gradient. Thresholds are calibrated
 by language on texts set aside from training.
@@ -17,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from tradelens.llm.labelled import held_out, training_rows
 from tradelens.llm.text_arrays import PUNCTUATION, blocks
@@ -79,8 +81,11 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train(texts: list[str | None], labels: np.ndarray, langs: list[str | None]) -> Network:
-    """Fit the network. Without texts of both classes every score is the known class, or 0."""
-    slots, bounds = _words(pa.array(texts, pa.large_string()))
+    """Fit the network to texts. Without texts of both classes every score is the known class, or 0."""
+    return _fit(*_words(pa.array(texts, pa.large_string())), labels, langs)
+
+
+def _fit(slots: np.ndarray, bounds: np.ndarray, labels: np.ndarray, langs: list[str | None]) -> Network:
     labels = np.asarray(labels, dtype=np.float64)
     random = np.random.default_rng(5)
     aside = random.random(len(labels)) < 0.2
@@ -88,14 +93,15 @@ def train(texts: list[str | None], labels: np.ndarray, langs: list[str | None])
     pairs = np.unique(text * (1 << _SLOT_BITS) + slots)
     own, slot = pairs >> _SLOT_BITS, pairs & ((1 << _SLOT_BITS) - 1)
     pairs_used = ~aside[own]
-    total = np.bincount(slot[pairs_used], minlength=1 << _SLOT_BITS)
-    toxic = np.bincount(slot[pairs_used], weights=labels[own[pairs_used]], minlength=1 << _SLOT_BITS)
-    known = np.argsort(-total, kind="stable")[:60_000]
-    known = known[total[known] >= 3]
+    seen, at, total = np.unique(slot[pairs_used], return_inverse=True, return_counts=True)
+    toxic = np.bincount(at, weights=labels[own[pairs_used]], minlength=len(seen))
+    common = np.argsort(-total, kind="stable")[:60_000]
+    common = common[total[common] >= 3]
+    known, total, toxic = seen[common], total[common], toxic[common]
     table = np.zeros(1 << _SLOT_BITS, dtype=np.uint16)
     table[known] = np.arange(1, len(known) + 1)
     n_toxic, n_clean = max(labels[~aside].sum(), 1), max((1 - labels[~aside]).sum(), 1)
-    lean = np.log((toxic[known] + 1) / (n_toxic + 2)) - np.log((total[known] - toxic[known] + 1) / (n_clean + 2))
+    lean = np.log((toxic + 1) / (n_toxic + 2)) - np.log((total - toxic + 1) / (n_clean + 2))
     words = random.normal(0, 0.05, (len(known) + 1, _DIMS)).astype(np.float32)
     words[0], words[1:, 0] = 0, lean
     filters = [random.normal(0, 0.1, (w, _DIMS, _FILTERS)).astype(np.float32) for w in _WIDTHS]
@@ -106,7 +112,7 @@ def train(texts: list[str | None], labels: np.ndarray, langs: list[str | None])
         network.weights[:] = 0
         network.bias = 30.0 if len(labels) and labels[0] else -30.0
         return network
-    rows = table[slots].astype(np.int64)
+    rows = table[slots]
     balance = np.where(labels > 0, 0.5 / max(labels.mean(), 1e-3), 0.5 / max(1 - labels.mean(), 1e-3))
     trained = np.flatnonzero(~aside & (np.diff(bounds) > 0))
     for epoch in range(_EPOCHS):
@@ -169,10 +175,21 @@ def _thresholds(scores, labels, langs, aside, least: int = 20) -> dict[str | Non
     return found
 
 
+@F.arrow_udf(BinaryType())
+def _packed_words(texts: pa.Array) -> pa.Array:
+    """Slots of each text's words as 32-bit integers."""
+    slots, bounds = _words(texts)
+    packed = slots.astype("<u4")
+    return pa.array([packed[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())
+
+
 def _trained(docs: DataFrame, labels: DataFrame) -> Network:
-    rows = training_rows(docs, labels, "toxic", TRAINING_PER_CLASS).collect()
-    rows.sort(key=lambda row: (row.text or "", row.label))
-    return train([r.text for r in rows], np.array([r.label for r in rows]), [r.lang for r in rows])
+    sample = training_rows(docs, labels, "toxic", TRAINING_PER_CLASS)
+    rows = sample.select(_packed_words("text").alias("words"), "lang", "label").toArrow().to_pylist()
+    rows.sort(key=lambda row: (row["words"], row["label"], row["lang"] or ""))
+    slots = np.frombuffer(b"".join(row["words"] for row in rows), dtype="<u4")
+    bounds = np.cumsum([0] + [len(row["words"]) // 4 for row in rows])
+    return _fit(slots, bounds, np.array([row["label"] for row in rows]), [row["lang"] for row in rows])
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
