@@ -37,9 +37,12 @@ def _made_up_texts():
     return texts + texts[-2:]
 
 
-@pytest.mark.parametrize("crowded", [repeated_text.CROWDED, 2])
-def test_removed_bytes_equal_counting(spark, monkeypatch, crowded):
+@pytest.mark.parametrize(
+    "crowded, search_bytes", [(repeated_text.CROWDED, repeated_text.SEARCH_BYTES), (2, repeated_text.SEARCH_BYTES), (2, 1)]
+)
+def test_removed_bytes_equal_counting(spark, monkeypatch, crowded, search_bytes):
     monkeypatch.setattr(repeated_text, "CROWDED", crowded)
+    monkeypatch.setattr(repeated_text, "SEARCH_BYTES", search_bytes)
     texts = _made_up_texts()
     raw = [(t or "").encode() for t in texts]
     uses = Counter(t[i : i + 200] for t in raw for i in range(len(t) - 199))

@@ -11,9 +11,9 @@ elsewhere, in the same text or another, is removed.
    are equal as a whole repeat in full, however many there are; one of them stays for
    comparison with the others of its anchor.
 3. The remaining distinct runs of an anchor are searched with a Burrows-Wheeler
-   transform (see ``suffix_intervals``), many anchors at a time. An anchor with very many
-   distinct runs is split first: narrower runs, grouped by the core that all their
-   strings share.
+   transform (see ``suffix_intervals``), many anchors at a time. Where an anchor has very
+   many distinct runs, Spark counts the hashes of their strings instead, so that no task
+   has to hold them all.
 """
 
 from __future__ import annotations
@@ -35,9 +35,8 @@ LENGTH = 200
 GRAM = 32
 #: Bytes of runs that one search holds, about.
 SEARCH_BYTES = 1_000_000
-#: Distinct runs of one anchor beyond which it is split by core, and strings per narrower run.
+#: Distinct runs of one anchor beyond which their strings are counted one by one.
 CROWDED = 10_000
-NARROW = 8
 _PIECE = 1 << 22
 _CODES = mix(np.arange(1000, 1256, dtype=np.uint64))
 
@@ -107,12 +106,48 @@ def _search(group: pd.DataFrame) -> pd.DataFrame:
         {
             "anchor": picked.anchor.to_numpy(),
             "run": picked.run.to_numpy(),
-            "offset": picked.offset.to_numpy() + offset[at],
+            "offset": offset[at],
             "repeated": count,
         }
     )
 
 
+def _contents(runs: DataFrame, source: DataFrame) -> DataFrame:
+    """The bytes of every run (anchor, run, content), cut from the text that ``runs`` names for it."""
+    wanted = runs.groupBy("doc_id", "text_key").agg(
+        F.collect_list(F.struct("anchor", "run", "start", "strings")).alias("runs")
+    )
+
+    def piece(run):
+        content = F.substring(F.col("content"), run["start"].cast("int") + 1, run["strings"] + LENGTH - 1)
+        return F.struct(run["anchor"].alias("anchor"), run["run"].alias("run"), content.alias("content"))
+
+    return (
+        source.join(wanted, ["doc_id", "text_key"])
+        .dropDuplicates(["doc_id", "text_key"])
+        .select("runs", F.encode("text", "utf-8").alias("content"))
+        .select(F.explode(F.transform("runs", piece)).alias("piece"))
+        .select("piece.*")
+    )
+
+
+def _counted(contents: DataFrame) -> DataFrame:
+    """Repeated strings inside distinct runs, as ``_search`` finds them, by the number of uses of each string.
+
+    The strings of one run differ, since each has the anchor at another place."""
+    hashes = F.transform(
+        F.sequence(F.lit(0), F.length("content") - LENGTH),
+        lambda low: F.xxhash64(F.substring(F.col("content"), low + 1, LENGTH)),
+    )
+    folder = new_work_dir(contents.sparkSession, "common-strings")
+    contents.select("anchor", "run", F.posexplode(hashes).alias("offset", "string")).write.parquet(folder)
+    strings = contents.sparkSession.read.parquet(folder)
+    repeated = strings.groupBy("anchor", "string").agg(F.count("*").alias("uses")).where("uses > 1")
+    # Materialised, so that the join can split a string that very many runs hold.
+    repeated = cut_lineage(repeated.select("anchor", "string"))
+    return strings.join(repeated, ["anchor", "string"]).select("anchor", "run", "offset", F.lit(1).alias("repeated"))
+
+
 def _repeated_ranges(runs: DataFrame, source: DataFrame) -> DataFrame:
     """Ranges of strings (doc_id, text_key, start, strings) that occur more than once."""
     shared = runs.groupBy("anchor").agg(F.count("*").alias("uses")).where("uses > 1").select("anchor")
@@ -122,45 +157,18 @@ def _repeated_ranges(runs: DataFrame, source: DataFrame) -> DataFrame:
     )
     distinct = cut_lineage(distinct)
     variants = distinct.groupBy("anchor").agg(F.count("*").alias("variants")).where("variants > 1")
-    open_runs = distinct.join(variants, "anchor").select("anchor", "run", "variants", "one.*")
-    wanted = open_runs.groupBy("doc_id", "text_key").agg(
-        F.collect_list(F.struct("anchor", "run", "variants", "start", "strings")).alias("runs")
-    )
-    content = F.encode("text", "utf-8")
-
-    def pieces(run):
-        """The run as it is, or narrower runs with the core that their strings share."""
-        step = F.when(run["variants"] > CROWDED, NARROW).otherwise(LENGTH)
-        return F.transform(
-            F.sequence(F.lit(0), run["strings"] - 1, step),
-            lambda low: F.struct(
-                run["anchor"].alias("anchor"),
-                run["run"].alias("run"),
-                low.alias("offset"),
-                F.when(
-                    run["variants"] > CROWDED,
-                    F.xxhash64(F.substring(F.col("content"), run["start"].cast("int") + low + NARROW, LENGTH - NARROW + 1)),
-                ).otherwise(run["anchor"]).alias("core"),
-                F.substring(
-                    F.col("content"),
-                    run["start"].cast("int") + low + 1,
-                    F.least(step, run["strings"] - low) + LENGTH - 1,
-                ).alias("content"),
-            ),
-        )
-
-    searched = (
-        source.join(wanted, ["doc_id", "text_key"])
-        .dropDuplicates(["doc_id", "text_key"])
-        .select("runs", content.alias("content"))
-        .select(F.explode(F.flatten(F.transform("runs", pieces))).alias("piece"))
-        .select("piece.*")
-    )
+    crowded = cut_lineage(variants.where(F.col("variants") > CROWDED).select("anchor"))
+    few = variants.where(F.col("variants") <= CROWDED).select("anchor")
     total = distinct.count() * 300
     groups = max(1, total // SEARCH_BYTES)
-    inside = searched.groupBy(F.pmod("core", F.lit(groups)).alias("part")).applyInPandas(
-        _search, "anchor long, run long, offset int, repeated int"
+    inside = (
+        _contents(distinct.join(few, "anchor").select("anchor", "run", "one.*"), source)
+        .groupBy(F.pmod("anchor", F.lit(groups)).alias("part"))
+        .applyInPandas(_search, "anchor long, run long, offset int, repeated int")
     )
+    if not crowded.isEmpty():
+        common = distinct.join(crowded, "anchor").select("anchor", "run", "one.*")
+        inside = inside.unionByName(_counted(_contents(common, source)))
     partly = hits.join(inside, ["anchor", "run"]).select(
         "doc_id", "text_key", (F.col("start") + F.col("offset")).alias("start"), F.col("repeated").alias("strings")
     )
