@@ -58,5 +58,28 @@ def test_removed_bytes_equal_counting(spark, monkeypatch, crowded, search_bytes)
         assert {i for span in found[k].removed for i in range(span.start, span.end)} == gone
 
 
+def test_no_search_holds_all_surroundings_of_a_common_passage(spark, monkeypatch):
+    """Sixty made-up texts share a passage between different words; a search gets few of their runs."""
+    monkeypatch.setattr(repeated_text, "CROWDED", 10)
+    search = repeated_text._search
+
+    def bounded_search(group):
+        assert group.groupby("anchor").size().max() <= 10
+        return search(group)
+
+    monkeypatch.setattr(repeated_text, "_search", bounded_search)
+    draw = random.Random(4)
+    letters = "abcdefgh "
+    passage = "".join(draw.choices(letters, k=260))
+    own = [["".join(draw.choices(letters, k=150)) for _ in range(2)] for _ in range(60)]
+    texts = [before + passage + after for before, after in own]
+    uses = Counter(t[i : i + 200] for t in texts for i in range(len(t) - 199))
+    for row in repeated_text.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        text = texts[row.doc_id]
+        gone = {j for i in range(len(text) - 199) if uses[text[i : i + 200]] > 1 for j in range(i, i + 200)}
+        assert len(gone) >= 260
+        assert bytes(row.kept).decode() == "".join(c for i, c in enumerate(text) if i not in gone)
+
+
 def test_empty_table(spark):
     assert repeated_text.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
