@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from tradelens.llm import boosted_trees, line_field
 from tradelens.llm.line_rules import judge_lines
 from tradelens.llm.quality import score_quality
 from tradelens.llm.toxicity import drop_toxic, score_toxicity, train
-from tradelens.llm.url_filter import judge_urls
+from tradelens.llm.url_filter import judge_urls, url_margins
 
 ODD_ROWS = [(None, None, None), (1, "", "en"), (2, " \n\t ", "xx"), (3, "one", None), (3, "one", None), (4, "a b\n" * 9000, "en")]
 
@@ -119,3 +120,35 @@ def test_urls(spark):
     right = [found[u].verdict == ("block" if "casino" in u else "allow") for u in made_up]
     assert np.mean(right) > 0.98
     assert judge_urls(pages.limit(0)).count() == 0
+
+
+def test_url_margins_equal_plain_counting(spark, monkeypatch):
+    """Made-up URLs with far more than 65,536 different contexts, scored in several parts."""
+    monkeypatch.setattr("tradelens.llm.url_filter.PART_BYTES", 30_000)
+    draw = random.Random(6)
+    letters = "abcdefghijklmnopqrstuvwxyz0123456789-/é"
+    rows = [("http://" + "".join(draw.choices(letters, k=40)), int(k % 3 == 0), int(k % 3 == 1)) for k in range(3000)]
+    rows += [rows[0], ("", 1, 0)]
+    uses, seen = (Counter(), Counter()), (Counter(), Counter())
+
+    def steps(url):
+        text = b"\n" * 5 + url.encode()
+        return [[(text[i - order : i], text[i]) for order in range(6)] for i in range(5, len(text))]
+
+    for url, *trains in rows:
+        for model in (0, 1):
+            if trains[model]:
+                for step in steps(url):
+                    uses[model].update(step)
+                    seen[model].update(context for context, _ in step)
+
+    def log_share(model, step):
+        share = 1 / 256
+        for gram in step:
+            share = (uses[model][gram] + 2 * share) / (seen[model][gram[0]] + 2)
+        return np.log(share)
+
+    found = {r.url: r.margin for r in url_margins(spark.createDataFrame(rows, "url string, accepted int, rejected int")).collect()}
+    assert found.keys() == {url for url, *_ in rows}
+    for url, margin in found.items():
+        assert np.isclose(margin, sum(log_share(1, s) - log_share(0, s) for s in steps(url)) / max(len(steps(url)), 1))

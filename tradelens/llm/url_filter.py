@@ -5,8 +5,9 @@ gives a character the share it had after the same last characters, smoothed with
 shares after shorter and shorter contexts. A URL is blocked if the rejected model explains
 it better than the accepted one by more than a calibrated margin per character.
 
-Counts are gathered by Spark over all URLs into hash buckets, ORDERS x 2^BUCKET_BITS for
-each model at most, which bounds what the models take however many URLs there are.
+The models are Spark tables with one exact count for every sequence of characters that
+occurs, so they grow with the URLs. URLs are scored some at a time, each part with the
+weights of just the sequences in it.
 """
 
 from __future__ import annotations
@@ -16,12 +17,16 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradelens.llm.text_arrays import Block, blocks, mix
+from tradelens.llm.text_arrays import blocks
+from tradelens.sources.workspace import cut_lineage
 
-ORDERS, BUCKET_BITS = 6, 16
+#: Context lengths, from none to ORDERS - 1 characters (bytes of UTF-8).
+ORDERS = 6
+#: Bytes of URLs scored at a time, about.
+PART_BYTES = 1_000_000
 #: Weight of the shorter context's estimate, in characters seen.
 SMOOTHING = 2.0
 #: Share of accepted URLs, set aside from training, that may be blocked.
@@ -35,7 +40,6 @@ UNWANTED_WORDS = (
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
 _PAD = "\n" * (ORDERS - 1)
-_STEPS = mix(np.arange(1, ORDERS + 1, dtype=np.uint64))
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -59,66 +63,89 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]] =
     return F.array_max(F.array(*fits)) if fits else F.lit(None).cast("struct<size: int, rule: string, action: string>")
 
 
-def _buckets(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per character of padded URLs: bucket of its context and of context plus character,
-    for every order, and the URL it belongs to."""
-    at = np.arange(len(block.data))
-    url = np.searchsorted(block.bounds, at, side="right") - 1
-    at = at[at - block.bounds[url] >= ORDERS - 1]
-    contexts, grams = np.zeros((ORDERS, len(at)), np.int64), np.zeros((ORDERS, len(at)), np.int64)
-    context = np.zeros(len(at), dtype=np.uint64)
-    own = (block.data[at].astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-    shift = np.uint64(64 - BUCKET_BITS)
-    for order in range(ORDERS):
-        if order:
-            context = context + (block.data[at - order].astype(np.uint64) + np.uint64(1)) * _STEPS[order]
-        contexts[order] = mix(context + _STEPS[0]) >> shift
-        grams[order] = mix(mix(context) + own) >> shift
-    return contexts, grams, url[np.isin(np.arange(len(block.data)), at)]
-
-
 def _padded(urls: pa.Array) -> pa.Array:
     return pc.binary_join_element_wise(_PAD, pc.fill_null(urls, "").cast(pa.string()), "")
 
 
+def _grams(urls: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every character with the longest context before it, as one number whose lowest byte is
+    the character, and the URL it belongs to; some URLs at a time."""
+    for block in blocks(_padded(urls)):
+        start = np.arange(max(len(block.data) - ORDERS + 1, 0))
+        url = np.searchsorted(block.bounds, start, side="right") - 1
+        inside = start + ORDERS <= block.bounds[url + 1]
+        start, url = start[inside], url[inside]
+        gram = np.zeros(len(start), dtype=np.int64)
+        for step in range(ORDERS):
+            gram = gram << 8 | block.data[start + step]
+        yield gram, url + block.first
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    size = 1 << BUCKET_BITS
-    totals = np.zeros(2 * 2 * ORDERS * size, dtype=np.int64)
-    order = np.arange(ORDERS)[:, None]
     for batch in batches:
-        rejected = batch.column("rejected").to_numpy(zero_copy_only=False).astype(np.int64)
-        for block in blocks(_padded(batch.column("url"))):
-            contexts, grams, url = _buckets(block)
-            model = rejected[url + block.first]
-            for kind, buckets in enumerate((contexts, grams)):
-                cell = ((model * 2 + kind) * ORDERS + order) * size + buckets
-                totals += np.bincount(cell.ravel(), minlength=len(totals))
-    used = np.flatnonzero(totals)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])], names=["cell", "uses"])
-
-
-class UrlModels:
-    """Character shares of accepted (0) and rejected (1) URLs."""
-
-    def __init__(self, cells: np.ndarray, uses: np.ndarray):
-        self.counts = np.zeros((2, 2, ORDERS, 1 << BUCKET_BITS), dtype=np.float32)
-        self.counts.ravel()[cells] = uses
-
-    def margins(self, urls: pa.Array) -> np.ndarray:
-        """Log-likelihood under the rejected model minus that under the accepted one, per character."""
-        parts = [np.zeros(0)]
-        for block in blocks(_padded(urls)):
-            contexts, grams, url = _buckets(block)
-            logs = []
-            for context_counts, gram_counts in self.counts:
-                share = np.full(len(url), 1 / 256)
-                for order in range(ORDERS):
-                    seen = context_counts[order][contexts[order]]
-                    share = (gram_counts[order][grams[order]] + SMOOTHING * share) / (seen + SMOOTHING)
-                logs.append(np.log(np.minimum(share, 1)))
-            size = np.maximum(np.bincount(url, minlength=block.size), 1)
-            parts.append(np.bincount(url, weights=logs[1] - logs[0], minlength=block.size) / size)
-        return np.concatenate(parts)
+        uses = [batch.column(name).to_numpy(zero_copy_only=False) for name in ("accepted", "rejected")]
+        for gram, url in _grams(batch.column("url")):
+            seen, at = np.unique(gram, return_inverse=True)
+            counts = [np.bincount(at, weights=x[url], minlength=len(seen)).astype(np.int64) for x in uses]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (seen, *counts)], names=["gram", "accepted", "rejected"])
+
+
+def _weights(grams: DataFrame) -> DataFrame:
+    """For every gram, the log of its character's share after its context among rejected URLs
+    minus that among accepted ones."""
+    shares = None
+    for order in range(ORDERS):
+        own = F.col("gram").bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1))
+        after = Window.partitionBy(F.shiftright("gram", 8))
+        table = (
+            grams.groupBy(own.alias("gram"))
+            .agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"))
+            .withColumns({f"{model}_seen": F.sum(model).over(after) for model in ("accepted", "rejected")})
+        )
+        shorter = {model: F.lit(1 / 256) for model in ("accepted", "rejected")}
+        if shares is not None:
+            table = table.withColumn("shorter", F.col("gram").bitwiseAND(F.lit((1 << 8 * order) - 1))).join(shares, "shorter")
+            shorter = {model: F.col(f"{model}_share") for model in shorter}
+        shares = table.select(
+            F.col("gram").alias("shorter"),
+            *(
+                ((F.col(model) + SMOOTHING * share) / (F.col(f"{model}_seen") + SMOOTHING)).alias(f"{model}_share")
+                for model, share in shorter.items()
+            ),
+        )
+    return shares.select(F.col("shorter").alias("gram"), (F.ln("rejected_share") - F.ln("accepted_share")).alias("weight"))
+
+
+def _part_grams(urls: pa.Table) -> pa.Table:
+    grams = np.unique(np.concatenate([np.zeros(0, np.int64), *(gram for gram, _ in _grams(urls.column("url")))]))
+    return pa.table({"part": pa.array(np.full(len(grams), urls.column("part")[0].as_py())), "gram": pa.array(grams)})
+
+
+def _score(urls: pa.Table, weights: pa.Table) -> pa.Table:
+    known, weight = weights.column("gram").to_numpy(), weights.column("weight").to_numpy()
+    order = np.argsort(known)
+    known, weight = known[order], weight[order]
+    totals, sizes = np.zeros(len(urls)), np.zeros(len(urls), dtype=np.int64)
+    for gram, url in _grams(urls.column("url")):
+        totals += np.bincount(url, weights=weight[np.searchsorted(known, gram)], minlength=len(urls))
+        sizes += np.bincount(url, minlength=len(urls))
+    return pa.table({"url": urls.column("url"), "margin": pa.array(totals / np.maximum(sizes, 1))})
+
+
+def url_margins(known: DataFrame) -> DataFrame:
+    """Every distinct url of ``known`` with its margin: log-likelihood under the rejected model
+    minus that under the accepted one, per character.
+
+    The columns accepted and rejected (0 or 1) say which model a URL trains, if any."""
+    grams = known.mapInArrow(_count, "gram long, accepted long, rejected long")
+    grams = cut_lineage(grams.groupBy("gram").agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected")))
+    urls = cut_lineage(known.select("url").distinct())
+    parts = (urls.agg(F.sum(F.octet_length("url"))).first()[0] or 0) // PART_BYTES + 1
+    urls = urls.withColumn("part", F.pmod(F.xxhash64("url"), F.lit(parts)).cast("long"))
+    needed = urls.groupBy("part").applyInArrow(_part_grams, "part long, gram long").join(_weights(grams), "gram")
+    return cut_lineage(
+        urls.groupBy("part").cogroup(needed.groupBy("part")).applyInArrow(_score, "url string, margin double")
+    )
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
@@ -132,31 +159,22 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> Da
     host, path = url_parts(F.col("url"))
     unwanted = r"(^|[.\-0-9])(" + "|".join(UNWANTED_WORDS) + r")([.\-0-9]|$)"
     aside = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
-    known = pages.where("url is not null").select("url", host.rlike(unwanted).alias("rejected"), aside.alias("aside"))
-    counts = (
-        known.where(~F.col("aside"))
-        .select("url", "rejected")
-        .mapInArrow(_count, "cell long, uses long")
-        .groupBy("cell")
-        .agg(F.sum("uses").alias("uses"))
-        .toPandas()
+    rejected = host.rlike(unwanted)
+    known = pages.where("url is not null").select(
+        "url", (~aside & ~rejected).cast("int").alias("accepted"), (~aside & rejected).cast("int").alias("rejected")
     )
-    models = UrlModels(counts.cell.to_numpy(dtype=np.int64), counts.uses.to_numpy())
-
-    @F.arrow_udf("double")
-    def margin(urls: pa.Array) -> pa.Array:
-        return pa.array(models.margins(urls))
-
-    passed = known.where(F.col("aside") & ~F.col("rejected")).select(
-        F.percentile_approx(margin("url"), 1 - FALSE_BLOCKS, 100_000)
+    margins = url_margins(known).select(F.col("url").alias("_url"), F.col("margin").alias("_margin"))
+    scored = pages.join(margins, F.col("url") == F.col("_url"), "left")
+    passed = scored.where(aside & ~rejected & F.col("url").isNotNull()).select(
+        F.percentile_approx("_margin", 1 - FALSE_BLOCKS, 100_000)
     )
     limit = max(passed.first()[0] or 0.0, 0.0)
-    judged = pages.withColumns({"host": host, "path": path, "margin": margin("url")})
+    judged = scored.withColumns({"host": host, "path": path, "margin": F.coalesce("_margin", F.lit(0.0))})
     found = fitting_rule(F.col("host"), F.col("path"), rules)
     method = F.when(F.col("margin") > limit, "block").otherwise("allow")
     return judged.withColumn("_rule", found).withColumns(
         {"rule": F.col("_rule.rule"), "verdict": F.coalesce("_rule.action", method)}
-    ).drop("_rule")
+    ).drop("_rule", "_url", "_margin")
 
 
 def judged_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
