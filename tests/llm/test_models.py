@@ -64,6 +64,12 @@ def test_toxic_words_are_learned():
     scores = network.scores(network.slots[slots], bounds)
     assert scores[0] > 0.5 > max(scores[1:])
 
+    # A text scores the same alone and before any other.
+    texts = ["w1 w2 w3", "zork blarg fnord", "", "w4", "fnord zork", "w5 w6"]
+    alone = [network.scores(network.slots[s], b)[0] for s, b in (_words(pa.array([text])) for text in texts)]
+    slots, bounds = _words(pa.array(texts))
+    assert np.allclose(network.scores(network.slots[slots], bounds), alone, rtol=1e-5, atol=0)
+
 
 def test_models_hold_up_on_unseen_documents(spark, medium_dir):
     docs, labels = (spark.read.parquet(f"{medium_dir}/{t}.parquet") for t in ("documents", "labels"))

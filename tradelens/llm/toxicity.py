@@ -63,8 +63,12 @@ class Network:
         pooled = np.zeros((len(bounds) - 1, len(self.weights)), dtype=np.float32)
         filled = np.flatnonzero(np.diff(bounds) > 0)
         if len(filled):
-            padded = np.concatenate([rows, np.zeros(max(_WIDTHS) - 1, dtype=rows.dtype)])
-            best = [np.maximum.reduceat(x, bounds[filled], axis=0) for x in self.responses(padded)]
+            # Padding after every text keeps the wider filters from reading the next one.
+            pad = max(_WIDTHS) - 1
+            at = np.arange(len(rows)) + pad * np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+            padded = np.zeros(len(rows) + pad * (len(bounds) - 1), dtype=rows.dtype)
+            padded[at] = rows
+            best = [np.maximum.reduceat(x[at], bounds[filled], axis=0) for x in self.responses(padded)]
             pooled[filled] = np.maximum(np.concatenate(best, axis=1), 0)
         return 1 / (1 + np.exp(-np.clip(pooled @ self.weights + self.bias, -30, 30)))
 
