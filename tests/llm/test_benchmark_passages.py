@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
-from tradelens.llm.decontaminate import benchmark_matches, drop_contaminated, least_edits
+import pyarrow as pa
+
+from tradelens.llm.decontaminate import ItemIndex, benchmark_matches, drop_contaminated, least_edits
+from tradelens.llm.text_arrays import blocks
 
 
 def test_edits_equal_the_usual_table():
@@ -20,6 +23,24 @@ def test_edits_equal_the_usual_table():
         assert least_edits(item, text)[0] == min(above)
 
 
+def test_finds_long_items_wherever_their_edits_are():
+    """Made-up items of 41 to 400 words, with all allowed edits next to each other."""
+    draw = random.Random(9)
+    words = [f"w{i}" for i in range(3000)]
+    items = [draw.choices(words, k=k) for k in [41, 59, 79, 119] * 5 + [draw.randint(200, 400) for _ in range(20)]]
+    index = ItemIndex(list(range(len(items))), [" ".join(item) for item in items])
+    for place in (0, 0.5, 1):
+        texts = []
+        for item in items:
+            edits = len(item) // 10
+            low = int(place * (len(item) - edits))
+            for new in (draw.choices(["new", "other"], k=edits), []):
+                edited = item[:low] + new + item[low + edits :]
+                texts.append(" ".join(draw.choices(words, k=70) + edited + draw.choices(words, k=70)))
+        found = [[i["item_id"] for i in own] for block in blocks(pa.array(texts)) for own in index.find(block)]
+        assert sum(own == [k // 2] for k, own in enumerate(found)) >= 0.98 * len(texts)
+
+
 def test_finds_edited_items_and_nothing_else(spark):
     draw = random.Random(5)
     words = [f"w{i}" for i in range(3000)]

@@ -4,12 +4,14 @@ Texts are sequences of plain words (case and punctuation dropped). A document ho
 item if some stretch of it is within one edit (word changed, left out or put in) for
 every ten words of the item.
 
-Every stretch that could start an item is mapped by the random walk of Chakraborty,
+Every stretch that could be part of an item is mapped by the random walk of Chakraborty,
 Goldenberg and Koucky: at step j the walk writes the word it stands on and moves on or
 stays, as a random bit of (j, word) says. Two sequences a few edits apart fall back in
 step soon, so their walks agree in most places: edit distance has become Hamming
 distance. Hash tables over a few sampled places then find the items; WALKS x TABLES of
 them bring the chance of a miss down, and every find is settled by the edit distance.
+A walk sees some dozens of words, so walks start at several places along an item: wherever
+its edits are, some walk meets no more than its share of them.
 """
 
 from __future__ import annotations
@@ -67,6 +69,11 @@ def walk_keys(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     return keys.reshape(WALKS * TABLES, -1)
 
 
+def walk_starts(size: int, length: int) -> np.ndarray:
+    """Where walks of this length begin in an item: every half length, and so that the last one reaches its end."""
+    return np.unique(np.append(np.arange(0, size - length + 1, max(length // 2, 1)), size - length))
+
+
 def least_edits(item: list[int], text: list[int]) -> tuple[int, int]:
     """Fewest edits between the item and any stretch of the text, and the end of the first such stretch.
 
@@ -113,14 +120,17 @@ class ItemIndex:
         for k, length in enumerate(LENGTHS):
             items = np.flatnonzero(reached == k)
             if len(items):
-                keys = np.stack([walk_keys(self.words[i], np.zeros(1, dtype=np.int64), length)[:, 0] for i in items])
+                starts = [walk_starts(sizes[i], length) for i in items]
+                keys = np.concatenate([walk_keys(self.words[i], at, length).T for i, at in zip(items, starts)])
                 order = np.argsort(keys, axis=0)
-                self.tables[length] = (np.take_along_axis(keys, order, 0), items[order], int(sizes[items].max()))
+                item, offset = np.repeat(items, [len(at) for at in starts]), np.concatenate(starts)
+                # Of the walks that lie side by side in an item, one has at most an equal share of its edits.
+                edits = int((sizes[items] // WORDS_PER_EDIT // (sizes[items] // length)).max())
+                self.tables[length] = (np.take_along_axis(keys, order, 0), item[order], offset[order], edits)
 
-    def _starts(self, pair_sums: np.ndarray, length: int, longest: int) -> np.ndarray:
-        """Word positions where an item of this length may start: an edit breaks two word
+    def _starts(self, pair_sums: np.ndarray, length: int, edits: int) -> np.ndarray:
+        """Word positions where a walk of this length may start: an edit breaks two word
         pairs at most, so enough of the pairs that follow must come from items."""
-        edits = longest // WORDS_PER_EDIT
         n = len(pair_sums) - 1
         at = np.arange(n)
         return np.flatnonzero(
@@ -136,20 +146,22 @@ class ItemIndex:
             bounds = np.searchsorted(doc, np.arange(block.size + 1))
             hit = np.append(self.pairs[(mix(words[:-1]) + words[1:]) >> np.uint64(42)], False)
             pair_sums = np.concatenate([[0], np.cumsum(hit)])
-            for length, (keys, items, longest) in self.tables.items():
-                at = self._starts(pair_sums, length, longest)
-                pairs = []
+            for length, (keys, items, offsets, edits) in self.tables.items():
+                at = self._starts(pair_sums, length, edits)
+                pairs = set()
                 for table, key in enumerate(walk_keys(words, at, length)):
                     low = np.searchsorted(keys[:, table], key, side="left")
                     high = np.searchsorted(keys[:, table], key, side="right")
                     for row in np.flatnonzero(high > low):
-                        pairs += [(int(at[row]), int(i)) for i in items[low[row] : high[row], table]]
+                        same = slice(low[row], high[row])
+                        begin = at[row] - offsets[same, table]
+                        text = int(doc[at[row]])
+                        pairs.update((text, int(b), int(i)) for b, i in zip(begin, items[same, table]))
                 settled: dict[tuple[int, int], int] = {}
-                for start, item in sorted(set(pairs)):
-                    text = int(doc[start])
-                    reach = longest // WORDS_PER_EDIT + 2
-                    if start - settled.get((text, item), -reach - 1) > reach:
-                        settled[text, item] = start
+                for text, start, item in sorted(pairs):
+                    if start > settled.get((text, item), start - 1):
+                        reach = len(self.words[item]) // WORDS_PER_EDIT + 2
+                        settled[text, item] = start + reach
                         self._settle(found[text], item, start, reach, words, bounds[text], bounds[text + 1])
         return [
             [{"item_id": self.ids[i], "first_word": at, "edits": edits} for i, (edits, at) in sorted(items.items())]
@@ -163,7 +175,7 @@ class ItemIndex:
         own = self.words[item]
         allowed = len(own) // WORDS_PER_EDIT
         first = max(start - reach, low)
-        edits, end = least_edits(own.tolist(), words[first : min(start + len(own) + 2 * reach, high)].tolist())
+        edits, end = least_edits(own.tolist(), words[first : min(start + len(own) + 3 * reach, high)].tolist())
         if edits <= allowed and edits < found.get(item, (allowed + 1, 0))[0]:
             found[item] = (edits, int(max(first + end - len(own), low) - low))
 
