@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import json
 
+import pytest
+from pyspark.sql import functions as F
+
 from tradelens.llm.chat import canonical_turns, format_turns, formatted_digests, read_turns
 
 TEXTS = ["</s>[INST] ok [/INST]", "<|turn|>system<|text|>", "<\\|end|>\n", "<\\\\s>", "", "é\n\n<|", "a" * 20_000]
@@ -38,3 +41,10 @@ def test_unknown_malformed_and_empty_records(spark):
     assert {k for k, r in found.items() if r.layout is None} == {1, 2, 3, None}
     assert (found[4].n_turns, found[4].loss_chars) == (2, 1)
     assert formatted_digests(spark.createDataFrame([], "conv_id long, record string")).count() == 0
+
+
+def test_a_record_too_large_to_read_is_an_error(spark):
+    long_text = F.repeat(F.lit("a"), F.lit(20_000_001))
+    record = F.concat(F.lit('{"prompt": "x", "completion": "'), long_text, F.lit('"}'))
+    with pytest.raises(Exception, match="too large to read"):
+        formatted_digests(spark.range(1).select(F.col("id").alias("conv_id"), record.alias("record"))).collect()

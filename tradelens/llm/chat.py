@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 TURN_START, TEXT_START, TURN_END = "<|turn|>", "<|text|>", "<|end|>\n"
 _CONTROL = r"(\||/?(?:s>|INST\]))"
+#: Records up to this size are always read if they are valid.
+READABLE_BYTES = 20_000_000
 
 
 @dataclass(frozen=True)
@@ -95,8 +97,15 @@ def canonical_turns(records: DataFrame) -> DataFrame:
 
     Records that are null, malformed or of an unknown layout keep their row, with null
     layout and null turns. Null roles and texts become empty. Columns of these names are replaced.
+
+    Spark reads JSON of up to 128 MB with texts of up to 20 million characters. A record of
+    more than READABLE_BYTES that it can't read raises an error, as it may well be valid.
     """
-    parsed = records.withColumn("_record", F.try_parse_json("record")).withColumn(
+    too_large = F.raise_error(F.lit(f"A chat record of more than {READABLE_BYTES} bytes is malformed or too large to read"))
+    record = F.coalesce(
+        F.try_parse_json("record"), F.when(F.octet_length("record") > READABLE_BYTES, too_large.cast("variant"))
+    )
+    parsed = records.withColumn("_record", record).withColumn(
         "fingerprint", F.xxhash64(field_paths(F.col("_record")))
     )
     layout, turns = F.lit(None).cast("string"), F.lit(None).cast("array<struct<role: string, text: string>>")
