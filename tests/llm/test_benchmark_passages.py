@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import gc
 import random
+import weakref
 
 import pyarrow as pa
 
+from tradelens.llm import decontaminate
 from tradelens.llm.decontaminate import ItemIndex, benchmark_matches, drop_contaminated, least_edits
 from tradelens.llm.text_arrays import blocks
 
@@ -66,3 +69,29 @@ def test_finds_edited_items_and_nothing_else(spark):
     assert drop_contaminated(table, benchmark).columns == table.columns
     assert benchmark_matches(table, benchmark.limit(0)).where("size(benchmark_items) > 0").count() == 0
     assert benchmark_matches(table.limit(0), benchmark).count() == 0
+
+
+def test_several_passes_find_the_same_with_one_index_at_a_time(spark, monkeypatch):
+    draw = random.Random(2)
+    items = [" ".join(draw.choices([f"w{i}" for i in range(500)], k=15)) for _ in range(20)]
+    texts = [None, "", "w1", *(f"{a} x {b}" for a, b in zip(items, items[7:]))]
+    docs = spark.createDataFrame([(k, t, 1) for k, t in enumerate(texts + texts[-2:])], "doc_id long, text string, benchmark_items int")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+
+    def found():
+        matches = benchmark_matches(docs, benchmark)
+        assert matches.columns == docs.columns
+        return {r.doc_id: sorted(tuple(i) for i in r.benchmark_items) for r in matches.collect()}
+
+    expected, built = found(), []
+
+    def build(*args):
+        gc.collect()
+        assert not any(known() for known in built)
+        index = ItemIndex(*args)
+        built.append(weakref.ref(index))
+        return index
+
+    monkeypatch.setattr(decontaminate, "ItemIndex", build)
+    monkeypatch.setattr(decontaminate, "ITEMS_AT_ONCE", 6)
+    assert found() == expected and len(expected) == len(texts) + 2 and len(built) == 4

@@ -16,7 +16,7 @@ its edits are, some walk meets no more than its share of them.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.llm.text_arrays import PUNCTUATION, Block, blocks, mix
+from tradelens.sources.workspace import new_work_dir
 
 #: Items with fewer words are ordinary phrases and are not looked for.
 LEAST_WORDS = 5
@@ -189,12 +190,11 @@ def _matcher(index: ItemIndex) -> Callable[[Column], Column]:
     return matches
 
 
-def _indexes(benchmark: DataFrame) -> Iterator[ItemIndex]:
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text is not null")
-    passes = -(-items.count() // ITEMS_AT_ONCE)
-    for k in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).collect()
-        yield ItemIndex([row.item_id for row in part], [row.text for row in part])
+def _found(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """``docs`` with benchmark_items, looked for in one pass."""
+    part = items.collect()
+    index = ItemIndex([row.item_id for row in part], [row.text for row in part])
+    return docs.withColumn("benchmark_items", _matcher(index)(F.col("text")))
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -205,8 +205,25 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     are never found; repeated items are found each. Null and empty documents hold nothing.
     An existing column benchmark_items is replaced.
     """
-    found = [_matcher(index)(F.col("text")) for index in _indexes(benchmark)]
-    return docs.withColumn("benchmark_items", F.concat(*found) if found else F.array().cast(_MATCHES))
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text is not null")
+    passes = -(-items.count() // ITEMS_AT_ONCE)
+    if passes <= 1:
+        return _found(docs, items)
+    # Each pass is written before the next index is built, so that one index at a time is held.
+    spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "benchmark-items")
+    text_key = F.sha2("text", 256)
+    for k in range(passes):
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k)
+        held = _found(docs.select("text"), part).where("size(benchmark_items) > 0")
+        held.select(text_key.alias("_text_key"), "benchmark_items").distinct().write.parquet(f"{folder}/{k}")
+    held = spark.read.parquet(*[f"{folder}/{k}" for k in range(passes)]).groupBy("_text_key").agg(
+        F.sort_array(F.flatten(F.collect_list("benchmark_items"))).alias("_items")
+    )
+    return (
+        docs.join(held, text_key == F.col("_text_key"), "left")
+        .withColumn("benchmark_items", F.coalesce("_items", F.array().cast(_MATCHES)))
+        .drop("_text_key", "_items")
+    )
 
 
 def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
