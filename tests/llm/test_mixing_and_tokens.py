@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
+from tradelens.llm import token_files
 from tradelens.llm.mixing import mix_plan, mix_sources, source_targets
 from tradelens.llm.token_files import default_tokenizer, ids_crc32, read_tokens, write_tokens
 
@@ -55,15 +56,16 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert mix_plan(docs.limit(0)).count() == 0
 
 
-def test_token_files_hold_the_tokenizer_ids_in_order(spark, tmp_path):
+@pytest.mark.parametrize("known", [token_files.KNOWN_PIECES, 2])
+def test_token_files_hold_the_tokenizer_ids_in_order(spark, tmp_path, monkeypatch, known):
     from tokenizers import Tokenizer
 
+    monkeypatch.setattr(token_files, "KNOWN_PIECES", known)
     texts = [None, "", "It's  a test.\n\n Twice  ", "a \n b  c", "\x1c x\ty", "  lead", "été 12,5 <|endoftext|> ok", "x" * 5000]
     rows = [(9 - i, t, "x") for i, t in enumerate(texts)] + [(None, "no id", "x"), (9, "again", "x")]
     write_tokens(spark.createDataFrame(rows, "doc_id long, text string, part string"), f"{tmp_path}/tokens", default_tokenizer())
     got = read_tokens(spark, f"{tmp_path}/tokens").withColumn("crc", ids_crc32("tokens")).orderBy("start").collect()
     plain = Tokenizer.from_file(default_tokenizer())
-    plain.encode_special_tokens = True
     expected = sorted((r[0] or -1, plain.encode(r[1] or "", add_special_tokens=False).ids + [2]) for r in rows)
     assert sorted((r.doc_id or -1, r.tokens) for r in got) == expected
     assert [r.doc_id or -1 for r in got] == [doc_id for doc_id, _ in expected]

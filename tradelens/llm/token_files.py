@@ -26,7 +26,8 @@ from tradelens.sources.workspace import new_work_dir
 END_ID = 2
 #: Bytes of text per file. Words are encoded once per file, so larger files cost less.
 FILE_BYTES = 128_000_000
-BLOCK_BYTES = 4_000_000
+#: Distinct pieces of text whose ids a task remembers; beyond that it starts afresh.
+KNOWN_PIECES = 400_000
 PARQUET_OPTIONS = {
     "parquet.writer.version": "v2",
     "parquet.block.size": str(32 << 20),
@@ -54,7 +55,9 @@ class _Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self._forget()
+
+    def _forget(self) -> None:
         self.keys = np.zeros(0, dtype=np.uint64)
         self.first, self.count = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
         self.pool = np.zeros(0, dtype=np.int32)
@@ -73,6 +76,8 @@ class _Encoder:
 
     def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a block, and the number of ids of every text, each with its end id."""
+        if len(self.keys) > KNOWN_PIECES:
+            self._forget()
         _, ends, _ = block.words()
         filled = block.bounds[:-1][np.diff(block.bounds) > 0]
         # A piece begins where white space follows a word, or with its text.
@@ -104,7 +109,7 @@ def _token_rows(tokenizer_json: str):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, before = _Encoder(tokenizer_json), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for block in blocks(batch.column("text"), BLOCK_BYTES):
+            for block in blocks(batch.column("text")):
                 ids, count = encoder.encode(block)
                 texts = batch.column("text").slice(block.first, block.size)
                 rare = np.flatnonzero(pc.match_substring_regex(texts, _RARE_SPACE).to_numpy(zero_copy_only=False))
