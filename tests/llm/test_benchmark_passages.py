@@ -65,12 +65,20 @@ def test_finds_edited_items_and_nothing_else(spark):
     found = {r.doc_id: [i.item_id for i in r.benchmark_items] for r in benchmark_matches(table, benchmark).collect()}
     hits = [found[k] == [item] for k, item in expected.items()]
     assert sum(hits) >= 0.98 * len(hits)
-    assert not any(found[k] for k in [None, 900, 901, *range(300, 400)])
+    assert found[901] == [78]
+    assert not any(found[k] for k in [None, 900, *range(300, 400)])
     assert drop_contaminated(table, benchmark).columns == table.columns
     assert benchmark_matches(table, benchmark.limit(0)).where("size(benchmark_items) > 0").count() == 0
     assert benchmark_matches(table.limit(0), benchmark).count() == 0
 
 
+def test_finds_short_items_by_their_exact_words():
+    index = ItemIndex([1, 2, 3, 4, 5], ["Alpha", "beta gamma", "one, two three four", "gamma beta", None])
+    texts = ["x alpha", "beta", "gamma; alphabet", "beta-Gamma! beta", "one two three", "two one two three four", ""]
+    found = [[(i["item_id"], i["first_word"]) for i in own] for own in index.find(next(blocks(pa.array(texts))))]
+    assert found == [[(1, 1)], [], [], [(2, 0), (4, 1)], [], [(3, 1)], []]
+
+
 def test_several_passes_find_the_same_with_one_index_at_a_time(spark, monkeypatch):
     draw = random.Random(2)
     items = [" ".join(draw.choices([f"w{i}" for i in range(500)], k=15)) for _ in range(20)]

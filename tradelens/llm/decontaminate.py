@@ -26,14 +26,12 @@ from pyspark.sql import functions as F
 from tradelens.llm.text_arrays import PUNCTUATION, Block, blocks, mix
 from tradelens.sources.workspace import new_work_dir
 
-#: Items with fewer words are ordinary phrases and are not looked for.
+#: Items with fewer words are too short for walks; they are found by their exact words.
 LEAST_WORDS = 5
 WORDS_PER_EDIT = 10
 WALKS, TABLES, PLACES = 4, 6, 3
 #: Items sent to the tasks at a time; more are looked for in several passes.
 ITEMS_AT_ONCE = 20_000
-#: Text searched at a time.
-SEARCH_BYTES = 4_000_000
 #: Lengths for which walks are compared; an item uses the largest that it reaches.
 LENGTHS = (5, 7, 10, 14, 20, 28, 40)
 _MATCHES = "array<struct<item_id: bigint, first_word: int, edits: int>>"
@@ -98,6 +96,14 @@ def least_edits(item: list[int], text: list[int]) -> tuple[int, int]:
     return best, end
 
 
+def _sequence_keys(words: np.ndarray, size: int) -> np.ndarray:
+    """One value for every ``size`` consecutive words."""
+    keys = np.zeros(max(len(words) - size + 1, 0), dtype=np.uint64)
+    for k in range(size):
+        keys = mix(keys + words[k : k + len(keys)])
+    return keys
+
+
 class ItemIndex:
     """Benchmark items by the keys of their walks."""
 
@@ -108,7 +114,7 @@ class ItemIndex:
             hashes = block.word_hashes(starts, ends, fold_case=True)
             bounds = np.searchsorted(doc, np.arange(block.size + 1))
             for i in range(block.size):
-                if bounds[i + 1] - bounds[i] >= LEAST_WORDS:
+                if bounds[i + 1] > bounds[i]:
                     self.ids.append(item_ids[block.first + i])
                     self.words.append(hashes[bounds[i] : bounds[i + 1]])
         pairs = [mix(w[:-1]) + w[1:] for w in self.words]
@@ -116,6 +122,12 @@ class ItemIndex:
         if pairs:
             self.pairs[np.concatenate(pairs) >> np.uint64(42)] = True
         sizes = np.array([len(w) for w in self.words], dtype=np.int64)
+        self.short = {}
+        for size in range(1, LEAST_WORDS):
+            items = np.flatnonzero(sizes == size)
+            if len(items):
+                keys = np.concatenate([_sequence_keys(self.words[i], size) for i in items])
+                self.short[size] = (np.sort(keys), items[np.argsort(keys, kind="stable")])
         reached = np.searchsorted(LENGTHS, sizes, side="right") - 1
         self.tables = {}
         for k, length in enumerate(LENGTHS):
@@ -164,6 +176,12 @@ class ItemIndex:
                         reach = len(self.words[item]) // WORDS_PER_EDIT + 2
                         settled[text, item] = start + reach
                         self._settle(found[text], item, start, reach, words, bounds[text], bounds[text + 1])
+            for size, (keys, items) in self.short.items():
+                held = _sequence_keys(words, size)
+                low, high = np.searchsorted(keys, held, side="left"), np.searchsorted(keys, held, side="right")
+                for at in np.flatnonzero((high > low) & (doc[: len(held)] == doc[size - 1 :])):
+                    for item in items[low[at] : high[at]]:
+                        found[doc[at]].setdefault(int(item), (0, int(at - bounds[doc[at]])))
         return [
             [{"item_id": self.ids[i], "first_word": at, "edits": edits} for i, (edits, at) in sorted(items.items())]
             for items in found
@@ -185,7 +203,7 @@ def _matcher(index: ItemIndex) -> Callable[[Column], Column]:
     @F.arrow_udf(_MATCHES)
     def matches(texts: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("first_word", pa.int32()), ("edits", pa.int32())]))
-        return pa.array([items for block in blocks(texts, SEARCH_BYTES) for items in index.find(block)], kind)
+        return pa.array([items for block in blocks(texts) for items in index.find(block)], kind)
 
     return matches
 
@@ -201,8 +219,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` with one more column, benchmark_items: the items found in the whole text
     (item_id, first_word, edits), an empty list if none.
 
-    ``benchmark`` has item_id and text. Its null texts and those of fewer than five words
-    are never found; repeated items are found each. Null and empty documents hold nothing.
+    ``benchmark`` has item_id and text. Its texts of fewer than five words are found by exactly
+    these words, its texts without a word never; repeated items are found each. Null and empty documents hold nothing.
     An existing column benchmark_items is replaced.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text is not null")
