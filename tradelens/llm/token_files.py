@@ -159,7 +159,10 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     rows = spark.read.schema(_SCHEMA).parquet(folder)
     parts = rows.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     before = F.sum("size").over(Window.orderBy("part")) - F.col("size")
-    return rows.join(parts.select("part", before.alias("before")), "part").select(
+    # One row per file. Read from storage its size is known, so Spark need not move the tokens to join it.
+    offsets = new_work_dir(spark, "token-offsets")
+    parts.select("part", before.alias("before")).write.parquet(offsets)
+    return rows.join(spark.read.schema("part int, before long").parquet(offsets), "part").select(
         "doc_id", (F.col("before") + F.col("part_start")).alias("start"), "n_tokens", "tokens"
     )
 
