@@ -27,7 +27,7 @@ END_ID = 2
 #: Bytes of text per file. Words are encoded once per file, so larger files cost less.
 FILE_BYTES = 128_000_000
 #: Distinct pieces of text whose ids a task remembers; beyond that it starts afresh.
-KNOWN_PIECES = 400_000
+KNOWN_PIECES = 1_500_000
 PARQUET_OPTIONS = {
     "parquet.writer.version": "v2",
     "parquet.block.size": str(32 << 20),
@@ -79,9 +79,11 @@ class _Encoder:
         if len(self.keys) > KNOWN_PIECES:
             self._forget()
         _, ends, _ = block.words()
-        filled = block.bounds[:-1][np.diff(block.bounds) > 0]
         # A piece begins where white space follows a word, or with its text.
-        begin = np.union1d(filled, ends[~np.isin(ends, block.bounds[1:])])
+        begins = np.zeros(len(block.data) + 1, dtype=bool)
+        begins[ends] = True
+        begins[block.bounds] = True
+        begin = np.flatnonzero(begins[:-1])
         stop = np.append(begin[1:], len(block.data))
         keys = mix(span_hashes(prefix_sums(_CODES[block.data]), begin, stop) + (stop - begin).astype(np.uint64))
         unique, example, piece = np.unique(keys, return_index=True, return_inverse=True)
