@@ -39,3 +39,19 @@ def test_exact_quantiles_equal_percentile(spark):
                 assert got[g][c] is None, (g, c)
             else:
                 assert got[g][c] == pytest.approx(want[g][c], abs=1e-12), (g, c)
+
+
+def test_equal_values_are_counted_before_they_are_ranked(spark):
+    """One account with most rows and a flag of two values: few rows remain to be ranked."""
+    rows = spark.range(40_000).select(
+        F.when(F.col("id") % 10 == 0, F.col("id") % 7).otherwise(F.lit(99)).alias("trader_id"),
+        (F.col("id") % 3 == 0).cast("int").alias("flag"),
+        F.pmod(F.hash("id"), F.lit(1000)).alias("value"),
+    )
+    wanted = {"flag_q": ("flag", 0.67), "low": ("value", 0.25), "high": ("value", 0.9)}
+    got = exact_quantiles(rows, ["trader_id"], {"flag": F.col("flag"), "value": F.col("value")}, wanted)
+    want = rows.groupBy("trader_id").agg(
+        F.percentile("flag", 0.67).alias("flag_q"), F.percentile("value", 0.25).alias("low"), F.percentile("value", 0.9).alias("high")
+    )
+    for a, b in zip(got.orderBy("trader_id").collect(), want.orderBy("trader_id").collect(), strict=True):
+        assert a.trader_id == b.trader_id and all(abs(a[c] - b[c]) < 1e-9 for c in wanted)

@@ -2,11 +2,11 @@
 
 Spark's ``percentile`` aggregate merges every distinct value of a group into
 one buffer, so an account holding a large share of all rows would need all of
-its values in one task. Here the values are range-partitioned by
-(group, value) and sorted within partitions; each row's rank in its group is
-its position in the partition plus the number of the group's values in
-earlier partitions (a small per-partition count table). Only the order
-statistics that the quantiles need are then picked out by an equi-join.
+its values in one task. Here equal values are counted first (partly before
+anything is shuffled), so a flag or a counter leaves a few rows however large
+the account is. The distinct values are range-partitioned by (group, value); a
+value's ranks follow from the counts before it in its partition and in earlier
+ones. Only the order statistics that the quantiles need are picked out.
 
 The result for probability p is the linearly interpolated value at position
 p * (n - 1) among the group's n non-null values, as ``percentile`` computes it.
@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 
 from tradelens.sources.workspace import cut_lineage
 
-_ROW_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
-
 
 def exact_quantiles(
     df: DataFrame,
@@ -41,22 +39,20 @@ def exact_quantiles(
         ),
     ).select(*group, F.col("__mv.m").alias("__metric"), F.col("__mv.v").alias("__v"))
     keys = [*group, "__metric"]
-    # Row ids depend on the order rows arrive in, so the ranked values are
-    # materialised once and both the counts and the picks read the same copy.
+    # Ranges are drawn by sampling, so they are settled once and everything below reads the same copy.
     ordered = cut_lineage(
         long.where(F.col("__v").isNotNull())
+        .groupBy(*keys, "__v")
+        .agg(F.count(F.lit(1)).alias("__cnt"))
         .repartitionByRange(*keys, "__v")
-        .sortWithinPartitions(*keys, "__v")
-        .withColumn("__id", F.monotonically_increasing_id())
-    )
-    blocks = ordered.groupBy(*keys, F.shiftright(F.col("__id"), _ROW_BITS).alias("__pid")).agg(
-        F.min("__id").alias("__first"), F.count(F.lit(1)).alias("__cnt")
+        .withColumn("__pid", F.spark_partition_id())
     )
     by_part = Window.partitionBy(*keys).orderBy("__pid")
+    blocks = ordered.groupBy(*keys, "__pid").agg(F.sum("__cnt").alias("__held"))
     blocks = blocks.withColumns(
         {
-            "__offset": F.coalesce(F.sum("__cnt").over(by_part.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-            "__n": F.sum("__cnt").over(Window.partitionBy(*keys)),
+            "__offset": F.coalesce(F.sum("__held").over(by_part.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+            "__n": F.sum("__held").over(Window.partitionBy(*keys)),
         }
     )
     targets = F.array(
@@ -72,17 +68,22 @@ def exact_quantiles(
         .withColumns({"__lo": F.floor(position).cast("long"), "__hi": F.ceil(position).cast("long")})
         .select(
             *keys,
+            "__pid",
             F.col("__t.name").alias("__name"),
             (position - F.col("__lo")).alias("__frac"),
             F.explode(F.array_distinct(F.array("__lo", "__hi"))).alias("__rank"),
             "__offset",
-            "__cnt",
-            "__first",
+            "__held",
         )
-        .where((F.col("__rank") >= F.col("__offset")) & (F.col("__rank") < F.col("__offset") + F.col("__cnt")))
-        .select(*keys, "__name", "__frac", "__rank", (F.col("__first") + F.col("__rank") - F.col("__offset")).alias("__id"))
+        .where((F.col("__rank") >= F.col("__offset")) & (F.col("__rank") < F.col("__offset") + F.col("__held")))
+        .withColumn("__place", F.col("__rank") - F.col("__offset"))
+        .drop("__offset", "__held")
+    )
+    within = Window.partitionBy(*keys, "__pid").orderBy("__v")
+    ranked = ordered.withColumn("__end", F.sum("__cnt").over(within.rowsBetween(Window.unboundedPreceding, 0)))
+    picked = needed.join(ranked, [*keys, "__pid"]).where(
+        (F.col("__place") < F.col("__end")) & (F.col("__place") >= F.col("__end") - F.col("__cnt"))
     )
-    picked = needed.join(ordered.select("__id", "__v"), "__id")
     per_name = picked.groupBy(*keys, "__name").agg(
         F.min_by("__v", "__rank").alias("__lo_v"),
         F.max_by("__v", "__rank").alias("__hi_v"),
