@@ -117,16 +117,17 @@ def assign_session(open_time: Column, open_date: Column, supplied: Column) -> Co
     return expr.otherwise(fallback)
 
 
+def wall_micros(time: Column) -> Column:
+    """Microseconds since 1970-01-01 on the wall clock, whatever the session's time zone."""
+    minute = F.unix_date(time.cast("date")).cast("long") * 1440 + F.hour(time) * 60 + F.minute(time)
+    return minute * 60_000_000 + (F.extract(F.lit("SECOND"), time) * 1_000_000).cast("long")
+
+
 def minutes_between(start: Column, end: Column) -> Column:
     """Fractional minutes from ``start`` to ``end`` on the wall clock, whatever the session's time zone.
 
     Microsecond precision; null when either is null."""
-
-    def micros(time: Column) -> Column:
-        minute = F.unix_date(time.cast("date")).cast("long") * 1440 + F.hour(time) * 60 + F.minute(time)
-        return minute * 60_000_000 + (F.extract(F.lit("SECOND"), time) * 1_000_000).cast("long")
-
-    return (micros(end) - micros(start)) / F.lit(60_000_000.0)
+    return (wall_micros(end) - wall_micros(start)) / F.lit(60_000_000.0)
 
 
 def time_text(time: Column) -> Column:

@@ -90,20 +90,24 @@ def add_pattern_scores(df: DataFrame) -> DataFrame:
     return df.withColumn("stable_like_score", stable)
 
 
-def add_dominant_pattern(df: DataFrame) -> DataFrame:
-    """stable-like for calm, unalerted trades; otherwise the largest risk pattern, ties in fixed order."""
-    scores = [F.col(c) for c in ("revenge_like_score", "impulsive_like_score", "fear_like_score", "greed_like_score")]
+def largest_risk_pattern() -> Column:
+    """The pattern with the largest of the four risk scores, ties in the order of PATTERNS."""
+    scores = [F.col(f"{name.replace('-', '_')}_score") for name in PATTERNS]
     top = F.greatest(*scores)
+    return F.coalesce(*[F.when(score == top, F.lit(name)) for score, name in zip(scores, PATTERNS)])
+
+
+def add_dominant_pattern(df: DataFrame) -> DataFrame:
+    """stable-like for calm, unalerted trades; otherwise the largest risk pattern."""
+    top = F.greatest(*[F.col(f"{name.replace('-', '_')}_score") for name in PATTERNS])
     calm = (
         (F.col("post_trade_alert_level") == "Normal")
         & (F.col("live_alert_level") == "Normal")
         & (F.col("stable_like_score") >= top)
     )
-    pick = F.when(scores[0] == top, F.lit(PATTERNS[0]))
-    for score, name in zip(scores[1:], PATTERNS[1:]):
-        pick = pick.when(score == top, F.lit(name))
     return df.withColumn(
-        "dominant_pattern", F.when(F.coalesce(calm, F.lit(False)), F.lit("stable-like")).otherwise(pick)
+        "dominant_pattern",
+        F.when(F.coalesce(calm, F.lit(False)), F.lit("stable-like")).otherwise(largest_risk_pattern()),
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tradelens.functions.parsing import flag
 from tradelens.operators.quantiles import exact_quantiles
+from tradelens.sources.workspace import cut_lineage
 
 
 def add_move_capture(df: DataFrame) -> DataFrame:
@@ -42,27 +43,34 @@ def add_risk_quartiles(df: DataFrame) -> DataFrame:
         df,
         ["trader_id"],
         {"risk": F.col("risk_pct"), "duration": F.col("duration_min")},
-        {"__risk_q25": ("risk", 0.25), "__risk_q75": ("risk", 0.75), "__duration_q33": ("duration", 0.33)},
+        {"risk_q25": ("risk", 0.25), "risk_q75": ("risk", 0.75), "duration_q33": ("duration", 0.33)},
     )
-    return df.join(quartiles, "trader_id", "left")
+    return df.join(cut_lineage(quartiles), "trader_id", "left")
 
 
-def add_risk_and_exit_flags(df: DataFrame) -> DataFrame:
-    """oversized / undersized risk flags and the premature-exit flag (needs move capture and duration)."""
-    df = add_risk_quartiles(df)
-    df = df.withColumns(
+def judge_risk_and_exit(df: DataFrame) -> DataFrame:
+    """oversized / undersized risk flags and the premature-exit flag.
+
+    Needs move capture, duration and the trader's thresholds risk_q25, risk_q75 and
+    duration_q33 as columns; a missing threshold leaves its flag at 0.
+    """
+    return df.withColumns(
         {
-            "oversized_risk_flag": flag(F.col("risk_pct") > F.col("__risk_q75")),
-            "undersized_risk_flag": flag(F.col("risk_pct") < F.col("__risk_q25")),
+            "oversized_risk_flag": flag(F.col("risk_pct") > F.col("risk_q75")),
+            "undersized_risk_flag": flag(F.col("risk_pct") < F.col("risk_q25")),
             "premature_exit_flag": flag(
                 (F.col("manual_close_flag") == 1)
                 & (F.col("captured_ratio") < 0.33)
-                & (F.col("duration_min") <= F.col("__duration_q33"))
+                & (F.col("duration_min") <= F.col("duration_q33"))
                 & (F.col("profit") > 0)
             ),
         }
     )
-    return df.drop("__risk_q25", "__risk_q75", "__duration_q33")
+
+
+def add_risk_and_exit_flags(df: DataFrame) -> DataFrame:
+    """The risk and exit flags of every trade against its trader's whole history."""
+    return judge_risk_and_exit(add_risk_quartiles(df)).drop("risk_q25", "risk_q75", "duration_q33")
 
 
 def add_post_trade_flags(df: DataFrame) -> DataFrame:

@@ -192,32 +192,35 @@ def add_rolling_means(df: DataFrame) -> DataFrame:
     ).withColumn("risk_vs_rolling_avg", F.try_divide(F.col("risk_pct"), F.col("rolling_avg_risk_5")))
 
 
-def add_trader_thresholds(df: DataFrame) -> DataFrame:
-    """Per trader: q25 of gap, q75 of the day counter, largest previous loss streak.
+def add_pressure_thresholds(df: DataFrame) -> DataFrame:
+    """Per trader: gap_q25, day_count_q75 and max_prev_loss_streak.
 
-    Exact quantiles computed without gathering a trader's values in one task,
-    joined back on trader_id.
+    Exact quantiles computed without gathering a trader's values in one task. They are
+    written before they are joined back, so that Spark can split a very large account's
+    rows in the join.
     """
     quantiles = exact_quantiles(
         df,
         ["trader_id"],
         {"gap": F.col("gap_min"), "count": F.col("trade_count_today_before_trade")},
-        {"__gap_q25": ("gap", 0.25), "__count_q75": ("count", 0.75)},
+        {"gap_q25": ("gap", 0.25), "day_count_q75": ("count", 0.75)},
     )
-    longest = df.groupBy("trader_id").agg(F.max("prev_loss_streak").alias("__max_prev_loss"))
-    return df.join(quantiles.join(longest, "trader_id"), "trader_id", "left")
+    longest = df.groupBy("trader_id").agg(F.max("prev_loss_streak").alias("max_prev_loss_streak"))
+    return df.join(cut_lineage(quantiles.join(longest, "trader_id")), "trader_id", "left")
 
 
-def add_pressure(df: DataFrame) -> DataFrame:
-    """Short-gap, busy-day, scaled loss-streak and negative-day components and their weighted sum."""
-    df = add_trader_thresholds(df)
+def judge_pressure(df: DataFrame) -> DataFrame:
+    """Short-gap, busy-day, scaled loss-streak and negative-day components and their weighted sum.
+
+    Needs the trader's pressure thresholds as columns; a missing one leaves its flag at 0.
+    """
     w_short, w_busy, w_streak, w_neg = config.PRESSURE_WEIGHTS
     df = df.withColumns(
         {
-            "short_interval_flag": flag(F.col("gap_min") <= F.col("__gap_q25")),
-            "high_frequency_before_flag": flag(F.col("trade_count_today_before_trade") >= F.col("__count_q75")),
+            "short_interval_flag": flag(F.col("gap_min") <= F.col("gap_q25")),
+            "high_frequency_before_flag": flag(F.col("trade_count_today_before_trade") >= F.col("day_count_q75")),
             "prev_loss_streak_scaled": F.col("prev_loss_streak").cast("double")
-            / F.greatest(F.coalesce(F.col("__max_prev_loss"), F.lit(0)), F.lit(1)).cast("double"),
+            / F.greatest(F.coalesce(F.col("max_prev_loss_streak"), F.lit(0)), F.lit(1)).cast("double"),
             "negative_day_flag": flag(F.col("cum_pnl_today_before_trade") < 0),
         }
     )
@@ -227,7 +230,12 @@ def add_pressure(df: DataFrame) -> DataFrame:
         + F.lit(w_streak) * F.col("prev_loss_streak_scaled")
         + F.lit(w_neg) * F.col("negative_day_flag")
     )
-    return df.withColumn("behavioral_pressure_score", score).drop("__gap_q25", "__count_q75", "__max_prev_loss")
+    return df.withColumn("behavioral_pressure_score", score)
+
+
+def add_pressure(df: DataFrame) -> DataFrame:
+    """The pressure components and score of every trade against its trader's whole history."""
+    return judge_pressure(add_pressure_thresholds(df)).drop("gap_q25", "day_count_q75", "max_prev_loss_streak")
 
 
 _CARRY = ["__pos", "is_win", "gap_min", "risk_pct"]
