@@ -81,3 +81,24 @@ def type_journal(raw: DataFrame, yes_no_labels: bool = True) -> DataFrame:
     df = assign_sessions(df)
     df = combine_reviews(df)
     return df.select(*TYPED_COLUMNS)
+
+
+def unreadable_cells(raw: DataFrame, yes_no_labels: bool = True) -> DataFrame:
+    """One row per cell of deduplicated raw lines that holds text but gives no value.
+
+    Covers the times, the money cells and the labels. ``raw_text`` is the cell exactly as
+    typed. Together with the typed journal this accounts for every cell that is not blank.
+    """
+    readers = {
+        **{c: P.parse_timestamp(F.col(c)) for c in ("open_time", "close_time")},
+        **{c: P.parse_decimal(F.col(c)) for c in config.MONEY_COLUMNS},
+        **{c: P.coerce_label(F.col(c), yes_no_labels) for c in config.LABELS},
+    }
+    cells = [
+        F.when(
+            (P.unicode_strip(F.col(c)) != "") & value.isNull(),
+            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_text")),
+        )
+        for c, value in readers.items()
+    ]
+    return raw.select(*LINE_KEY, F.inline(F.array_compact(F.array(*cells))))

@@ -260,19 +260,20 @@ def _mean_of(items: Column, field: str) -> Column:
     return F.when(n > 0, F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v) / n)
 
 
-def add_sequence_across_days(df: DataFrame) -> DataFrame:
+def add_sequence_across_days(df: DataFrame, block: str = DAY) -> DataFrame:
     """trade_sequence, win/loss runs and the five-previous-trade means, without a per-trader window.
 
-    Within each trader-day: position, runs of equal results and up to five
+    ``block`` names the column that cuts a trader's order into consecutive parts: days, or
+    smaller ones. Within each part: position, runs of equal results and up to five
     previous trades. A per-day summary (size, first and last result, leading and
     trailing run lengths, last five trades) is scanned per trader in day order
     to get each day's offset in the trader's order, the run carried in from
     earlier days and the trades carried into its five-trade frame; the summary
-    is joined back on (trader_id, day).
+    is joined back on (trader_id, part).
     """
     df = with_day_key(df)
-    wd = day_window()
-    whole_day = Window.partitionBy("trader_id", DAY)
+    whole_day = Window.partitionBy("trader_id", block)
+    wd = whole_day.orderBy(*trade_order())
     df = df.withColumns({"__pos": F.row_number().over(wd), "__n_day": F.count(F.lit(1)).over(whole_day)})
     prev = F.lag("result").over(wd)
     df = df.withColumn("__start", F.when(prev.isNull() | (prev != F.col("result")), F.col("__pos")))
@@ -289,7 +290,7 @@ def add_sequence_across_days(df: DataFrame) -> DataFrame:
     # the journal is not read and typed again for each branch.
     df = cut_lineage(df)
 
-    days = df.groupBy("trader_id", DAY).agg(
+    days = df.groupBy("trader_id", block).agg(
         F.count(F.lit(1)).alias("__d_n"),
         F.min_by("result", "__pos").alias("__d_first"),
         F.max_by("result", "__pos").alias("__d_last"),
@@ -297,7 +298,7 @@ def add_sequence_across_days(df: DataFrame) -> DataFrame:
         F.max_by("__run_pos", "__pos").alias("__d_tail"),
         F.array_sort(F.collect_list(F.when(F.col("__pos") > F.col("__n_day") - 5, _carry_item()))).alias("__d_tail5"),
     )
-    by_day = Window.partitionBy("trader_id").orderBy(DAY)
+    by_day = Window.partitionBy("trader_id").orderBy(block)
     days = days.withColumns(
         {
             "__d_offset": F.coalesce(
@@ -319,9 +320,9 @@ def add_sequence_across_days(df: DataFrame) -> DataFrame:
             "__d_carry_start": F.lag("__d_tail_start").over(by_day),
             "__d_carry5": _last_five(F.flatten(F.collect_list("__d_tail5").over(by_day.rowsBetween(-5, -1)))),
         }
-    ).select("trader_id", DAY, "__d_offset", "__d_prev_last", "__d_first", "__d_carry_start", "__d_carry5")
+    ).select("trader_id", block, "__d_offset", "__d_prev_last", "__d_first", "__d_carry_start", "__d_carry5")
 
-    df = df.join(days, ["trader_id", DAY])
+    df = df.join(days, ["trader_id", block])
     seq = (F.col("__d_offset") + F.col("__pos")).cast("int")
     continues = (
         (F.col("__run_start") == 1) & F.col("__d_prev_last").isNotNull() & (F.col("__d_prev_last") == F.col("__d_first"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradelens import config
-from tradelens.operators import cleaning, labels, post_trade, sequence
+from tradelens.operators import chunked_sequence, cleaning, labels, post_trade, sequence
 from tradelens.plans.features import feature_table_of, typed_journal_of
 from tradelens.sources.journal import LINE_KEY, load_journal
 
@@ -109,7 +109,7 @@ def _chronological(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sequence.add_chronological_features(typed_journal_of(spark, tables_dir))
 
 
-CHRONOLOGICAL_COLUMNS = [
+SEQUENCE_COLUMNS = [
     "trade_sequence",
     "gap_min",
     "symbol_gap_min",
@@ -128,6 +128,9 @@ CHRONOLOGICAL_COLUMNS = [
     "rolling_avg_interval_5",
     "rolling_avg_risk_5",
     "risk_vs_rolling_avg",
+]
+
+CHRONOLOGICAL_COLUMNS = SEQUENCE_COLUMNS + [
     "duration_min",
     "is_win",
     "is_loss",
@@ -144,6 +147,18 @@ def chronological_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _chronological(spark, tables_dir).select(*KEY, *CHRONOLOGICAL_COLUMNS)
 
 
+def hot_account_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sequence features alone, for accounts of any size: no task holds a whole account or day."""
+    needed = ["open_time", "open_date", "close_time", "profit", "risk_pct", "symbol", "session"]
+    typed = typed_journal_of(spark, tables_dir).select(*KEY, *needed)
+    return chunked_sequence.add_sequence_in_chunks(typed).select(*KEY, *SEQUENCE_COLUMNS)
+
+
+def unreadable_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every journal cell whose text could not be read and counts as missing."""
+    return cleaning.unreadable_cells(load_journal(spark, tables_dir))
+
+
 def trade_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each trade's position in its trader's time order."""
     df = sequence.add_sequence_features(typed_journal_of(spark, tables_dir))
