@@ -10,13 +10,16 @@ from tradelens import config
 from tradelens.operators import chunked_sequence, cleaning, labels, post_trade, sequence
 from tradelens.plans.features import feature_table_of, typed_journal_of
 from tradelens.sources.journal import LINE_KEY, load_journal
+from tradelens.sources.workspace import new_work_dir
 
 KEY = LINE_KEY
 
 
 def typed_journal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned journal: repeated deliveries dropped, every cell typed into one schema."""
-    return typed_journal_of(spark, tables_dir)
+    """Cleaned journal table: repeated deliveries dropped, every cell typed into one schema."""
+    typed, table = typed_journal_of(spark, tables_dir), new_work_dir(spark, "typed_journal")
+    typed.write.parquet(table)
+    return spark.read.schema(typed.schema).parquet(table)
 
 
 def timestamp_parse(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -58,9 +58,12 @@ def conform_raw_journal(df: DataFrame) -> DataFrame:
 
 
 def read_journal_rows(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw journal lines with the declared all-text schema (no inference)."""
-    df = spark.read.parquet(path)
-    return conform_raw_journal(df)
+    """Read raw journal lines with the declared all-text schema.
+
+    The files' own column names are only looked at to report missing ones.
+    """
+    check_columns(spark.read.parquet(path), REQUIRED_COLUMNS, "journal lines")
+    return spark.read.schema(RAW_JOURNAL_SCHEMA).parquet(path)
 
 
 def drop_repeated_deliveries(df: DataFrame) -> DataFrame:
