@@ -13,6 +13,14 @@ from pyspark.sql import functions as F
 from tradelens import config
 from tradelens.functions.parsing import flag
 
+# The columns this module adds, by what they tell about a trade.
+ADDED = {
+    "score": [
+        "post_trade_alert_level", "live_alert_level", "revenge_like_score", "impulsive_like_score", "fear_like_score",
+        "greed_like_score", "stable_like_score", "dominant_pattern", "analysis_reason", "recommendation",
+    ]
+}
+
 PATTERNS = ["revenge-like", "impulsive-like", "fear-like", "greed-like"]
 
 

@@ -26,6 +26,9 @@ from tradelens.operators.quantiles import exact_quantiles
 
 KEY = ["trader_id", "source_file", "source_row"]
 
+# The columns that a trade's scores end up in, one set per model.
+ADDED = {"score": [f"{model}_{column}" for model in config.FEATURE_SETS for column in ("raw_score", "drift_flag", "drift_score")]}
+
 # Fit rows numbered together in one window; larger accounts are split into such parts.
 NUMBERED_ROWS = 10_000
 # Rows of one trader scored together in one group; larger accounts are split into buckets.

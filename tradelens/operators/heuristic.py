@@ -16,6 +16,14 @@ from tradelens.operators import cleaning, post_trade, sequence
 
 KEY = ["trader_id", "source_file", "source_row"]
 
+# The columns this module adds, by what they tell about a trade.
+ADDED = {
+    "score": ["heuristic_score", "heuristic_label", "discipline_score", "execution_score", "risk_management_score"],
+    "timing": ["trades_today", "high_frequency_flag", "short_gap_flag"],
+    "risk": ["risk_distance", "reward_distance", "realized_distance", "rr_planned", "rr_realized"],
+    "behaviour": ["loss_streak_scaled", "pressure", "review_length"],
+}
+
 PREPARED_COLUMNS = (
     KEY
     + ["source_row_id", "open_time", "close_time"]

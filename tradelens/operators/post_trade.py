@@ -10,6 +10,16 @@ from tradelens.operators.quantiles import exact_quantiles
 from tradelens.sources.workspace import cut_lineage
 
 
+# The columns this module adds, by what they tell about a trade.
+ADDED = {
+    "risk": ["oversized_risk_flag", "undersized_risk_flag", "poor_rr_flag", "risk_jump_flag"],
+    "behaviour": [
+        "planned_move", "captured_move", "captured_ratio", "tp_distance_abs", "sl_distance_abs", "close_to_tp", "close_to_sl",
+        "distance_to_tp_ratio", "manual_close_flag", "premature_exit_flag", "rapid_reentry_flag",
+    ],
+}
+
+
 def add_move_capture(df: DataFrame) -> DataFrame:
     """Planned and captured moves, exit distances to target and stop, manual-close flag.
 

@@ -24,6 +24,20 @@ from tradelens.functions.parsing import flag, minutes_between
 from tradelens.operators.quantiles import exact_quantiles
 from tradelens.sources.workspace import cut_lineage
 
+# The columns this module adds, by what they tell about a trade.
+ADDED = {
+    "timing": [
+        "trade_sequence", "duration_min", "gap_min", "symbol_gap_min", "first_trade_of_day",
+        "trade_count_today_before_trade", "session_trade_count_before_trade", "rolling_avg_interval_5",
+        "short_interval_flag", "high_frequency_before_flag",
+    ],
+    "risk": ["risk_change", "rolling_avg_risk_5", "risk_vs_rolling_avg"],
+    "behaviour": [
+        "result", "cum_pnl_today_before_trade", "negative_day_flag", "win_streak", "loss_streak", "prev_win_streak",
+        "prev_loss_streak", "prev_loss_streak_scaled", "prev_trade_lose", "rolling_winrate_5", "behavioral_pressure_score",
+    ],
+}
+
 # Day key: the open date, with undated trades on a day after every real one.
 DAY = "__day"
 UNDATED_DAY = dt.date(9999, 12, 31)
