@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens import config
-from tradelens.functions.parsing import flag, minutes_between, parse_decimal
+from tradelens.functions.parsing import flag, parse_decimal
 from tradelens.operators import cleaning, post_trade, sequence
+from tradelens.operators.quantiles import exact_quantiles
+from tradelens.sources.workspace import cut_lineage
 
 KEY = ["trader_id", "source_file", "source_row"]
 
@@ -32,20 +34,25 @@ PREPARED_COLUMNS = (
 )
 
 
-def prepare(raw: DataFrame) -> DataFrame:
-    """This path's cleaning of deduplicated raw lines, with ``source_row_id`` as ``row_<rank>``.
+def clean(raw: DataFrame) -> DataFrame:
+    """This path's cleaning of deduplicated raw lines, row by row.
 
     Extra columns (symbol, side, session, reviews, open_date) are kept for the
     later steps of the path.
     """
     df = cleaning.parse_times(raw)
     df = cleaning.coerce_labels(df, yes_no=True)
-    df = df.withColumns({c: parse_decimal(F.col(c), comma_as_point=False) for c in config.HEURISTIC_NUMBERS})
-    df = df.repartition("trader_id")
-    rank = F.row_number().over(sequence.trader_window())
-    return df.withColumn("trade_sequence", rank.cast("int")).withColumn(
-        "source_row_id", F.concat(F.lit("row_"), rank.cast("string"))
-    )
+    return df.withColumns({c: parse_decimal(F.col(c), comma_as_point=False) for c in config.HEURISTIC_NUMBERS})
+
+
+def add_row_id(df: DataFrame) -> DataFrame:
+    """``source_row_id``: ``row_`` and the trade_sequence."""
+    return df.withColumn("source_row_id", F.concat(F.lit("row_"), F.col("trade_sequence").cast("string")))
+
+
+def prepare(raw: DataFrame) -> DataFrame:
+    """Cleaned lines with their place in the trader's order as trade_sequence and source_row_id."""
+    return add_row_id(sequence.add_trade_sequence(clean(raw))).drop(sequence.DAY)
 
 
 def add_risk_reward_geometry(df: DataFrame) -> DataFrame:
@@ -76,49 +83,64 @@ def add_review_length(df: DataFrame) -> DataFrame:
 
 
 def add_symbol_sequence_features(df: DataFrame) -> DataFrame:
-    """Same-symbol gap features, risk change without a daily reset, day counter and realised profit."""
-    df = sequence.with_day_key(df)
-    w = sequence.trader_window()
-    ws = sequence.day_window("symbol")
-    df = df.withColumn(
-        "symbol_gap_min",
-        F.when(
-            F.col("symbol").isNotNull() & F.col("open_date").isNotNull(),
-            minutes_between(F.lag("open_time").over(ws), F.col("open_time")),
-        ),
-    )
+    """Same-symbol gaps, risk change without a daily reset, day counter, realised profit, order and streaks.
+
+    Windows span a trader's day at most; what crosses days comes from day summaries.
+    """
+    df = sequence.with_day_key(df).repartition("trader_id", sequence.DAY)
+    df = sequence.add_outcome_duration(df)
+    df = sequence.add_day_counts(sequence.add_gaps(df))
+    df = sequence.add_realized_pnl_before(df)
+    # The rolling mean of this path is over same-symbol gaps.
+    df = df.withColumn("gap_min", F.col("symbol_gap_min"))
+    df = sequence.add_sequence_across_days(df, previous_risk="__previous_risk")
     df = df.withColumns(
         {
             "first_trade_of_day": F.col("symbol_gap_min").isNull(),
-            "rolling_avg_interval_5": F.avg("symbol_gap_min").over(sequence.previous_five()),
-            "risk_change": F.col("risk_pct") - F.lag("risk_pct").over(w),
-            "trade_count_today_before_trade": F.when(
-                F.col("open_date").isNotNull(), F.row_number().over(sequence.day_window()) - 1
-            ).cast("int"),
+            "risk_change": F.col("risk_pct") - F.col("__previous_risk"),
         }
     )
-    df = sequence.add_realized_pnl_before(df)
-    df = df.withColumn("__symbol_gap_q25", F.percentile("symbol_gap_min", 0.25).over(Window.partitionBy("trader_id")))
-    return df.withColumn("short_gap_flag", flag(F.col("symbol_gap_min") <= F.col("__symbol_gap_q25"))).drop(
-        "__symbol_gap_q25"
+    return sequence.add_previous_trade(df).drop(
+        "gap_min", "session_trade_count_before_trade", "rolling_winrate_5", "rolling_avg_risk_5", "risk_vs_rolling_avg",
+        "__previous_risk",
     )
 
 
-def add_daily_frequency(df: DataFrame) -> DataFrame:
-    """Trades on the same calendar day and a busy-day flag against the trader's q75 over trades."""
-    day = Window.partitionBy("trader_id", "open_date")
-    df = df.withColumn("trades_today", F.when(F.col("open_time").isNotNull(), F.count(F.lit(1)).over(day)))
-    df = df.withColumn("__trades_today_q75", F.percentile("trades_today", 0.75).over(Window.partitionBy("trader_id")))
-    return df.withColumn(
-        "high_frequency_flag", flag(F.col("trades_today") >= F.col("__trades_today_q75"))
-    ).drop("__trades_today_q75")
+def add_trades_today(df: DataFrame) -> DataFrame:
+    """Trades on the same calendar day; null without an open time."""
+    same_day = F.count(F.lit(1)).over(Window.partitionBy("trader_id", sequence.DAY))
+    return sequence.with_day_key(df).withColumn("trades_today", F.when(F.col("open_time").isNotNull(), same_day))
+
+
+def add_frequency_flags(df: DataFrame) -> DataFrame:
+    """Flags against the trader's own quartiles over trades: short_gap_flag for a symbol_gap_min up
+    to the first, high_frequency_flag for trades_today from the third. A flag is added if its measure is there.
+
+    The quartiles are exact, found without gathering a trader's trades in one task.
+    """
+    flags = {
+        "short_gap_flag": ("symbol_gap_min", 0.25, F.col("symbol_gap_min") <= F.col("__short_gap_flag")),
+        "high_frequency_flag": ("trades_today", 0.75, F.col("trades_today") >= F.col("__high_frequency_flag")),
+    }
+    flags = {name: rule for name, rule in flags.items() if rule[0] in df.columns}
+    df = cut_lineage(df)
+    quartiles = exact_quantiles(
+        df,
+        ["trader_id"],
+        {measure: F.col(measure) for measure, _, _ in flags.values()},
+        {f"__{name}": (measure, p) for name, (measure, p, _) in flags.items()},
+    )
+    df = df.join(cut_lineage(quartiles), "trader_id", "left")
+    return df.withColumns({name: flag(holds) for name, (_, _, holds) in flags.items()}).drop(*[f"__{name}" for name in flags])
 
 
 def add_retrospective_pressure(df: DataFrame) -> DataFrame:
-    """Pressure from the same-symbol short gap, busy day, scaled current loss streak and negative day."""
-    df = sequence.add_outcome_duration(df)
-    df = sequence.add_streaks(df)
-    df = df.withColumn("__max_loss_streak", F.max("loss_streak").over(Window.partitionBy("trader_id"))).withColumn(
+    """Pressure from the same-symbol short gap, busy day, scaled current loss streak and negative day.
+
+    Needs the sequence features and frequency flags of this path.
+    """
+    longest = df.groupBy("trader_id").agg(F.max("loss_streak").alias("__max_loss_streak"))
+    df = df.join(cut_lineage(longest), "trader_id", "left").withColumn(
         "loss_streak_scaled",
         F.col("loss_streak").cast("double")
         / F.greatest(F.coalesce(F.col("__max_loss_streak"), F.lit(0)), F.lit(1)).cast("double"),
@@ -227,13 +249,10 @@ def proxy_warnings(df: DataFrame) -> DataFrame:
 
 def heuristic_features(raw: DataFrame) -> DataFrame:
     """Every column of the rule-based path from deduplicated raw lines."""
-    df = prepare(raw)
-    df = add_risk_reward_geometry(df)
-    df = add_review_length(df)
-    df = add_symbol_sequence_features(df)
-    df = add_daily_frequency(df)
-    df = add_retrospective_pressure(df)
+    df = add_review_length(add_risk_reward_geometry(clean(raw)))
+    df = add_trades_today(add_symbol_sequence_features(df))
+    df = add_retrospective_pressure(add_frequency_flags(df))
     df = post_trade.add_move_capture(df)
     df = post_trade.add_risk_and_exit_flags(df)
-    df = add_quality_scores(df)
-    return add_heuristic_score(df)
+    df = add_quality_scores(add_row_id(df))
+    return add_heuristic_score(df).drop(sequence.DAY)

@@ -55,19 +55,11 @@ def trade_order() -> list:
     return [F.col("open_time").asc_nulls_last(), F.col("source_file").asc(), F.col("source_row").asc()]
 
 
-def trader_window() -> Window:
-    return Window.partitionBy("trader_id").orderBy(*trade_order())
-
-
 def day_window(*extra: str) -> Window:
     """Per trader-day (needs the day key), in trade order."""
     return Window.partitionBy("trader_id", DAY, *extra).orderBy(*trade_order())
 
 
-def previous_five() -> Window:
-    return trader_window().rowsBetween(-5, -1)
-
-
 def _dated(value: Column, default=None) -> Column:
     """The value on dated rows; the default (null unless given) on rows without an open date."""
     fallback = F.lit(default) if default is not None else F.lit(None)
@@ -75,8 +67,13 @@ def _dated(value: Column, default=None) -> Column:
 
 
 def add_trade_sequence(df: DataFrame) -> DataFrame:
-    """trade_sequence: 1-based rank in the trader's order."""
-    return df.withColumn("trade_sequence", F.row_number().over(trader_window()).cast("int"))
+    """trade_sequence: 1-based rank in the trader's order, from ranks within days and the sizes of earlier days."""
+    df = cut_lineage(with_day_key(df))
+    earlier = Window.partitionBy("trader_id").orderBy(DAY).rowsBetween(Window.unboundedPreceding, -1)
+    days = df.groupBy("trader_id", DAY).agg(F.count(F.lit(1)).alias("__n"))
+    days = days.select("trader_id", DAY, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
+    rank = F.row_number().over(day_window()) + F.col("__before")
+    return df.join(days, ["trader_id", DAY]).withColumn("trade_sequence", rank.cast("int")).drop("__before")
 
 
 def add_outcome_duration(df: DataFrame) -> DataFrame:
@@ -153,59 +150,12 @@ def add_realized_pnl_before(df: DataFrame) -> DataFrame:
     return out.where(F.col("__event.kind") == 0).drop("__event")
 
 
-def add_streaks(df: DataFrame) -> DataFrame:
-    """win_streak / loss_streak across days, the previous trade's values that day, prev_trade_lose.
-
-    Gaps and islands: a run starts where the result differs from the previous
-    trade's; the position in the run is the distance to the last run start.
-    """
-    df = with_day_key(df)
-    w = trader_window()
-    wd = day_window()
-    seq = F.row_number().over(w)
-    df = df.withColumn("__seq", seq).withColumn(
-        "__start",
-        F.when(
-            F.lag("result").over(w).isNull() | (F.lag("result").over(w) != F.col("result")), F.col("__seq")
-        ),
-    )
-    df = df.withColumn(
-        "__run_start", F.max("__start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    pos = (F.col("__seq") - F.col("__run_start") + 1).cast("int")
-    df = df.withColumns(
-        {
-            "win_streak": F.when(F.col("result") == "Win", pos).otherwise(F.lit(0)),
-            "loss_streak": F.when(F.col("result") == "Lose", pos).otherwise(F.lit(0)),
-        }
-    )
-    return df.withColumns(
-        {
-            "prev_win_streak": _dated(F.lag("win_streak", 1, 0).over(wd), 0).cast("int"),
-            "prev_loss_streak": _dated(F.lag("loss_streak", 1, 0).over(wd), 0).cast("int"),
-            "prev_trade_lose": _dated(F.lag("is_loss", 1, 0).over(wd), 0).cast("int"),
-        }
-    ).drop("__seq", "__start", "__run_start")
-
-
 def add_risk_change(df: DataFrame) -> DataFrame:
     """risk_change: risk minus the previous trade's that day."""
     df = with_day_key(df)
     return df.withColumn("risk_change", _dated(F.col("risk_pct") - F.lag("risk_pct").over(day_window())))
 
 
-def add_rolling_means(df: DataFrame) -> DataFrame:
-    """Means over the up to five previous trades (across days) and risk against that mean."""
-    w5 = previous_five()
-    return df.withColumns(
-        {
-            "rolling_winrate_5": F.avg(F.col("is_win").cast("double")).over(w5),
-            "rolling_avg_interval_5": F.avg("gap_min").over(w5),
-            "rolling_avg_risk_5": F.avg("risk_pct").over(w5),
-        }
-    ).withColumn("risk_vs_rolling_avg", F.try_divide(F.col("risk_pct"), F.col("rolling_avg_risk_5")))
-
-
 def add_pressure_thresholds(df: DataFrame) -> DataFrame:
     """Per trader: gap_q25, day_count_q75 and max_prev_loss_streak.
 
@@ -274,7 +224,7 @@ def _mean_of(items: Column, field: str) -> Column:
     return F.when(n > 0, F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v) / n)
 
 
-def add_sequence_across_days(df: DataFrame, block: str = DAY) -> DataFrame:
+def add_sequence_across_days(df: DataFrame, block: str = DAY, previous_risk: str | None = None) -> DataFrame:
     """trade_sequence, win/loss runs and the five-previous-trade means, without a per-trader window.
 
     ``block`` names the column that cuts a trader's order into consecutive parts: days, or
@@ -283,7 +233,8 @@ def add_sequence_across_days(df: DataFrame, block: str = DAY) -> DataFrame:
     trailing run lengths, last five trades) is scanned per trader in day order
     to get each day's offset in the trader's order, the run carried in from
     earlier days and the trades carried into its five-trade frame; the summary
-    is joined back on (trader_id, part).
+    is joined back on (trader_id, part). ``previous_risk`` names a column for the risk_pct
+    of the trade just before, on whatever day it was; without a name there is none.
     """
     df = with_day_key(df)
     whole_day = Window.partitionBy("trader_id", block)
@@ -358,6 +309,8 @@ def add_sequence_across_days(df: DataFrame, block: str = DAY) -> DataFrame:
             "rolling_avg_risk_5": _mean_of(F.col("__frame"), "risk_pct"),
         }
     ).withColumn("risk_vs_rolling_avg", F.try_divide(F.col("risk_pct"), F.col("rolling_avg_risk_5")))
+    if previous_risk:
+        df = df.withColumn(previous_risk, F.try_element_at("__frame", F.lit(-1))["risk_pct"])
     return df.drop(
         "__pos", "__n_day", "__start", "__run_start", "__run_pos", "__prev_in_day", "__frame",
         "__d_offset", "__d_prev_last", "__d_first", "__d_carry_start", "__d_carry5",
