@@ -54,3 +54,12 @@ earlier AS (
 SELECT trader_id, month, feature, month_count, month_mean, before_count, before_mean, before_sd,
   CASE WHEN span >= 1e-9 THEN (month_mean - before_mean) / before_sd END AS shift
 FROM months JOIN earlier USING (trader_id, month, feature)"""
+
+OPEN_EXPOSURE_SQL = f"""WITH {TYPED_CTE}
+SELECT a.trader_id, a.source_file, a.source_row,
+  CAST(count(b.trader_id) AS INTEGER) AS open_positions,
+  CAST(count(CASE WHEN a.symbol = b.symbol THEN 1 END) AS INTEGER) AS open_same_symbol,
+  coalesce(sum(b.risk_pct), 0.0) AS open_risk_pct
+FROM typed a LEFT JOIN typed b
+  ON a.trader_id = b.trader_id AND b.open_time < a.open_time AND b.close_time >= a.open_time
+GROUP BY ALL"""
