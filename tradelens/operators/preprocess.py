@@ -3,7 +3,8 @@ scaling and one-hot encoding, all fitted on a chosen set of each trader's rows.
 
 Statistics are grouped aggregates keyed by trader (partial aggregation on the
 map side); the per-row transform is a join back on trader_id followed by
-native array expressions.
+native array expressions. Statistics are written before they are joined back, so
+that Spark can split a very large account's rows in the join.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tradelens import config
 from tradelens.operators.quantiles import exact_quantiles
+from tradelens.sources.workspace import cut_lineage
 
 KEY = ["trader_id", "source_file", "source_row"]
 
@@ -29,11 +31,13 @@ def numeric_stats(df: DataFrame, features: list[str], fit_col: str | None = None
     """
     fit = F.col(fit_col) if fit_col else F.lit(True)
     rows = df.where(fit) if fit_col else df
-    medians = exact_quantiles(
-        rows,
-        ["trader_id"],
-        {f: F.col(f) for f in features},
-        {f"med__{_safe(f)}": (f, 0.5) for f in features},
+    medians = cut_lineage(
+        exact_quantiles(
+            rows,
+            ["trader_id"],
+            {f: F.col(f) for f in features},
+            {f"med__{_safe(f)}": (f, 0.5) for f in features},
+        )
     )
     filled = rows.select("trader_id", *features).join(medians, "trader_id")
     moments = filled.groupBy("trader_id").agg(
@@ -48,7 +52,7 @@ def numeric_stats(df: DataFrame, features: list[str], fit_col: str | None = None
             )
         ]
     )
-    return medians.join(moments, "trader_id")
+    return cut_lineage(medians.join(moments, "trader_id"))
 
 
 def category_stats(df: DataFrame, columns: list[str] | None = None, fit_col: str | None = None) -> DataFrame:
@@ -59,7 +63,7 @@ def category_stats(df: DataFrame, columns: list[str] | None = None, fit_col: str
     for c in columns:
         aggs.append(F.mode(F.col(c), deterministic=True).alias(f"mode__{c}"))
         aggs.append(F.array_sort(F.collect_set(F.col(c))).alias(f"vocab__{c}"))
-    return rows.groupBy("trader_id").agg(*aggs)
+    return cut_lineage(rows.groupBy("trader_id").agg(*aggs))
 
 
 def scaled_values(features: list[str]) -> Column:
@@ -153,6 +157,7 @@ def feature_matrix(features_df: DataFrame) -> DataFrame:
 def impute_standardize(features_df: DataFrame) -> DataFrame:
     """Per trader and feature set: kept feature names and their imputed, standardised values."""
     all_features = list(dict.fromkeys(config.POST_TRADE_FEATURES + config.LIVE_FEATURES))
+    features_df = cut_lineage(features_df.select(*KEY, *all_features))
     df = features_df.join(numeric_stats(features_df, all_features), "trader_id", "left")
     sets = F.array(
         *[
@@ -169,5 +174,6 @@ def impute_standardize(features_df: DataFrame) -> DataFrame:
 
 def category_encoding(features_df: DataFrame) -> DataFrame:
     """Per trade: the trader's category names and this trade's one-hot vector."""
+    features_df = cut_lineage(features_df.select(*KEY, *config.CATEGORICAL_FEATURES))
     df = features_df.join(category_stats(features_df), "trader_id", "left")
     return df.select(*KEY, category_names().alias("categories"), one_hot().alias("one_hot"))

@@ -36,7 +36,7 @@ def eligible(features_df: DataFrame, min_trades: int = config.MIN_TRADES, fit_co
     """Rows of traders with at least ``min_trades`` (fit) trades."""
     counted = F.col(fit_col) if fit_col else F.lit(True)
     enough = features_df.groupBy("trader_id").agg(F.count_if(counted).alias("__n")).where(F.col("__n") >= min_trades)
-    return features_df.join(enough.select("trader_id"), "trader_id", "left_semi")
+    return features_df.join(cut_lineage(enough.select("trader_id")), "trader_id", "left_semi")
 
 
 def fit_and_score(
@@ -55,8 +55,10 @@ def fit_and_score(
     base = cut_lineage(
         features_df.select(*KEY, *needed, *config.CATEGORICAL_FEATURES, fit_expr.alias("is_fit"))
     )
-    stats = preprocess.numeric_stats(base, needed, "is_fit").join(
-        preprocess.category_stats(base, fit_col="is_fit"), "trader_id", "full"
+    stats = cut_lineage(
+        preprocess.numeric_stats(base, needed, "is_fit").join(
+            preprocess.category_stats(base, fit_col="is_fit"), "trader_id", "full"
+        )
     )
     joined = base.join(stats, "trader_id", "left")
     inputs = cut_lineage(
