@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tradelens import config
 from tradelens.operators import forest
+from tradelens.plans import models
 
 
 def test_average_path_length_values():
@@ -88,3 +90,47 @@ def test_every_fit_row_can_be_drawn(spark):
         F.min("number").alias("low"), F.max("number").alias("high"), F.count_distinct("number").alias("n")
     )
     assert {(r.low, r.high, r.n) for r in per.collect()} == {(0, 12_499, 12_500)}
+
+
+def test_packed_trees_lose_nothing():
+    x = np.random.default_rng(5).normal(size=(130, 20))
+    # Values so close that a split point between them needs double precision.
+    x[:, 0] = 1.0 + np.arange(130) * 1e-15
+    depth, _, feat, thr = forest.grow_forest(x, len(x), (42, 1, "live"))
+    packed = forest.pack_trees(feat, thr)
+    again = forest.unpack_trees(packed, depth, config.TREE_COUNT)
+    assert np.array_equal(again[0], feat) and np.array_equal(again[1], thr)
+    assert len(packed) < 260_000 < feat.size * 12 / 7
+
+
+def _features(spark):
+    """Made-up feature rows of three traders with 300, 90 and 2 trades."""
+    names = models.ALL_FEATURES
+    sizes = F.when(F.col("id") < 300, 1).when(F.col("id") < 390, 2).otherwise(3)
+    values = [(F.pmod(F.hash("id", F.lit(i)), F.lit(50)) / 10).alias(name) for i, name in enumerate(names)]
+    return spark.range(392).select(
+        sizes.cast("long").alias("trader_id"),
+        F.lit("made-up.xlsx").alias("source_file"),
+        F.col("id").alias("source_row"),
+        *values,
+        *[F.concat(F.lit("v"), F.col("id") % 3).alias(name) for name in config.CATEGORICAL_FEATURES],
+        (F.col("id") % 7 > 0).alias("earlier"),
+    )
+
+
+def test_large_accounts_get_the_same_models(spark, monkeypatch):
+    features = _features(spark).cache()
+
+    def run(keep_trees):
+        fitted = models.fit_and_score(features, {"live": config.LIVE_FEATURES}, "earlier", keep_trees=keep_trees)
+        rows = fitted.scores.orderBy("trader_id", "source_row").collect()
+        return fitted, [(r.trader_id, r.source_row, r.is_fit, r.drift_flag) for r in rows], [r.drift_score for r in rows]
+
+    small, keys, scores = run(False)
+    # Trees leave the fitting task only when models are to be stored.
+    assert small.forests.count() == 3 and small.forests.where("trees is not null").count() == 0
+    monkeypatch.setattr(forest, "ACCOUNT_ROWS", 200)
+    mixed, mixed_keys, mixed_scores = run(True)
+    assert len(keys) == 392 and mixed_keys == keys
+    assert mixed_scores == pytest.approx(scores, abs=1e-9)
+    assert mixed.forests.where("trees is not null").count() == 3
