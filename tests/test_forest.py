@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow.dataset as ds
 import pytest
 from pyspark.sql import functions as F
 
@@ -134,3 +135,14 @@ def test_large_accounts_get_the_same_models(spark, monkeypatch):
     assert len(keys) == 392 and mixed_keys == keys
     assert mixed_scores == pytest.approx(scores, abs=1e-9)
     assert mixed.forests.where("trees is not null").count() == 3
+
+
+def test_stored_models_are_read_a_few_at_a_time(spark, tmp_path):
+    # Made-up bytes in the place of trees.
+    draw = np.random.default_rng(1)
+    rows = [(i, bytearray(draw.bytes(100_000))) for i in range(400)]
+    table = spark.createDataFrame(rows, "trader_id long, trees binary").coalesce(1)
+    models.write_models(table, f"{tmp_path}/models")
+    (file,) = ds.dataset(f"{tmp_path}/models").get_fragments()
+    assert max(group.num_rows for group in file.row_groups) < 250
+    assert spark.read.parquet(f"{tmp_path}/models").count() == 400
