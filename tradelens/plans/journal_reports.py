@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tradelens import config
 from tradelens.operators import chunked_sequence, cleaning, labels, post_trade, sequence
-from tradelens.plans.features import feature_table_of, typed_journal_of
+from tradelens.plans.features import TRADE_COLUMNS, feature_table_of, typed_journal_of
 from tradelens.sources.journal import LINE_KEY, load_journal
 from tradelens.sources.workspace import new_work_dir
 
@@ -108,8 +108,13 @@ def review_length(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df.select(*KEY, length.cast("int").alias("review_length"))
 
 
+def _trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed journal without reviews and labels, which no sequence feature needs."""
+    return typed_journal_of(spark, tables_dir).select(*TRADE_COLUMNS)
+
+
 def _chronological(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sequence.add_chronological_features(typed_journal_of(spark, tables_dir))
+    return sequence.add_chronological_features(_trades(spark, tables_dir))
 
 
 SEQUENCE_COLUMNS = [
@@ -164,7 +169,7 @@ def unreadable_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trade_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each trade's position in its trader's time order."""
-    df = sequence.add_sequence_features(typed_journal_of(spark, tables_dir))
+    df = sequence.add_sequence_features(_trades(spark, tables_dir))
     return df.select(*KEY, "trade_sequence")
 
 
@@ -176,19 +181,19 @@ def trade_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def day_session_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trades already opened that day, overall and within the session."""
-    df = sequence.add_day_counts(typed_journal_of(spark, tables_dir))
+    df = sequence.add_day_counts(_trades(spark, tables_dir))
     return df.select(*KEY, "trade_count_today_before_trade", "session_trade_count_before_trade")
 
 
 def realized_pnl_before(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profit realised that day before each trade opened."""
-    df = sequence.add_realized_pnl_before(typed_journal_of(spark, tables_dir))
+    df = sequence.add_realized_pnl_before(_trades(spark, tables_dir))
     return df.select(*KEY, "cum_pnl_today_before_trade")
 
 
 def streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Win and loss run lengths, the previous trade's runs that day and whether it lost."""
-    df = sequence.add_sequence_features(typed_journal_of(spark, tables_dir))
+    df = sequence.add_sequence_features(_trades(spark, tables_dir))
     return df.select(
         *KEY, "result", "win_streak", "loss_streak", "prev_win_streak", "prev_loss_streak", "prev_trade_lose"
     )
@@ -196,13 +201,13 @@ def streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def risk_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Risk minus the previous trade's risk that day."""
-    df = sequence.add_risk_change(typed_journal_of(spark, tables_dir))
+    df = sequence.add_risk_change(_trades(spark, tables_dir))
     return df.select(*KEY, "risk_change")
 
 
 def rolling_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Win rate, interval and risk over the five previous trades, and risk against that mean."""
-    df = sequence.add_sequence_features(typed_journal_of(spark, tables_dir))
+    df = sequence.add_sequence_features(_trades(spark, tables_dir))
     return df.select(
         *KEY, "rolling_winrate_5", "rolling_avg_interval_5", "rolling_avg_risk_5", "risk_vs_rolling_avg"
     )
