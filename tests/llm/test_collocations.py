@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tradelens.llm import collocations, quotient_filter
 
@@ -61,6 +62,19 @@ def test_equals_plain_counting(spark, monkeypatch, top):
     assert sorted(tuple(r) for r in found.collect()) == _plain(rows, 6, top)
 
 
+def test_word_parts_are_compact_and_few_to_a_file(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(collocations, "PART_BYTES", 20_000)
+    monkeypatch.setattr(collocations, "new_work_dir", lambda spark, name: str(tmp_path / name))
+    draw = np.random.default_rng(3)
+    texts = [" ".join(f"w{n}" for n in draw.zipf(1.5, 150_000)) for _ in range(10)]
+    docs = spark.createDataFrame([(i, "en", t, "x", 1) for i, t in enumerate(texts)], DOCS).coalesce(1)
+    collocations.collocations(docs)
+    parts = spark.read.parquet(str(tmp_path / "word-parts"))
+    assert parts.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] <= collocations.FILE_PARTS
+    held = parts.agg(F.count("*"), F.sum(F.octet_length("codes"))).first()
+    assert held[0] > collocations.FILE_PARTS and held[1] < 2 * 150_000 * len(texts)
+
+
 def test_no_texts_no_phrases(spark):
     assert collocations.collocations(spark.createDataFrame([], DOCS)).count() == 0
 

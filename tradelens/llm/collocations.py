@@ -14,6 +14,7 @@ All counts are exact and per language. Words are told apart by 64-bit hashes.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -30,6 +31,8 @@ TOP = 2000
 #: Share of a phrase's occurrences, in percent, inside a longer phrase that replaces it.
 CONTAINED_PERCENT = 50
 PART_BYTES = 4_000_000
+#: Parts in one file. Parquet is written and read many rows at a time, and a part is a very long row.
+FILE_PARTS = 8
 #: Counters that the filters of one shard hold together, if no phrase ever repeats.
 SHARD_COUNTERS = 2_000_000
 #: Words numbered together in one window.
@@ -40,12 +43,24 @@ _PIECE_END[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 _BETWEEN = _PIECE_END.copy()
 _BETWEEN[[0x20, 0x09]] = True
 
-_PARTS = "codes array<int>, keys array<long>, langs array<string>, words array<string>, counts array<long>"
+_PARTS = "codes binary, keys array<long>, langs array<string>, words array<string>, counts array<long>"
 _FILTERS = "shard int, runs binary, remainders binary, counts binary"
 
 
+def _pack(codes: np.ndarray) -> bytes:
+    """Numbers in few bytes: first all their lowest bytes, then the higher ones, which are mostly zero."""
+    return zlib.compress(codes.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1).T).view("<u4")[:, 0]
+
+
 class _Part:
-    """Words of consecutive texts as numbers into the part's own vocabulary; -1 ends a piece."""
+    """Words of consecutive texts as places in the part's own vocabulary, from 1; 0 ends a piece.
+
+    Frequent words come first in the vocabulary, so most places are small numbers.
+    """
 
     def __init__(self):
         self.bytes = 0
@@ -72,16 +87,18 @@ class _Part:
     def row(self) -> pa.RecordBatch:
         known, codes, counts = np.unique(np.concatenate(self.sequence), return_inverse=True, return_counts=True)
         _, example = np.unique(np.concatenate(self.keys), return_index=True)
+        order = np.argsort(-counts[1:], kind="stable")
+        place = np.zeros(len(known), dtype=np.uint32)
+        place[order + 1] = np.arange(1, len(known))
         columns = [
-            pa.array(codes - 1, pa.int32()),
-            pa.array(known[1:].view(np.int64)),
-            pa.array(self.langs, pa.string()).take(pa.array(example)),
-            pa.array(self.words, pa.string()).take(pa.array(example)),
-            pa.array(counts[1:]),
+            pa.array(known[1:][order].view(np.int64)),
+            pa.array(self.langs, pa.string()).take(pa.array(example[order])),
+            pa.array(self.words, pa.string()).take(pa.array(example[order])),
+            pa.array(counts[1:][order]),
         ]
+        lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns]
         return pa.RecordBatch.from_arrays(
-            [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns],
-            names=["codes", "keys", "langs", "words", "counts"],
+            [pa.array([_pack(place[codes])], pa.binary()), *lists], names=["codes", "keys", "langs", "words", "counts"]
         )
 
 
@@ -103,9 +120,9 @@ def _part_filters(bits: int, shard_bits: int) -> Callable[[Iterator[pa.RecordBat
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for codes, found in zip(batch.column("codes"), batch.column("found")):
-                codes = codes.values.to_numpy()
-                numbers = np.zeros(int(codes.max()) + 2, dtype=np.uint64)
-                numbers[found.values.field("place").to_numpy()] = found.values.field("number").to_numpy()
+                codes, found = _unpack(codes.as_py()), found.values.to_numpy()
+                numbers = np.zeros(int(codes.max()) + 1, dtype=np.uint64)
+                numbers[(found >> 32) + 1] = found & 0xFFFFFFFF
                 word = np.append(numbers[codes], np.zeros(2, dtype=np.uint64))
                 pair = np.flatnonzero((word[:-2] > 0) & (word[1:-1] > 0))
                 triple = pair[word[pair + 2] > 0]
@@ -234,7 +251,7 @@ def collocations(docs: DataFrame, least: int = LEAST, top: int = TOP) -> DataFra
     folder = new_work_dir(spark, "word-parts")
     source.mapInArrow(_parts, _PARTS).withColumn("part", F.monotonically_increasing_id()).write.option(
         "compression", "zstd"
-    ).parquet(folder)
+    ).option("maxRecordsPerFile", FILE_PARTS).parquet(folder)
     parts = spark.read.parquet(folder)
 
     vocabulary = cut_lineage(
@@ -253,7 +270,7 @@ def collocations(docs: DataFrame, least: int = LEAST, top: int = TOP) -> DataFra
         parts.select("part", F.posexplode("keys").alias("place", "key"))
         .join(words.select("key", "number"), "key")
         .groupBy("part")
-        .agg(F.collect_list(F.struct("place", "number")).alias("found"))
+        .agg(F.collect_list(F.shiftleft(F.col("place").cast("long"), 32) + F.col("number")).alias("found"))
     )
     filters = parts.select("part", "codes").join(found, "part").select("codes", "found").mapInArrow(
         _part_filters(bits, shard_bits), _FILTERS
