@@ -73,3 +73,27 @@ def test_token_files_hold_the_tokenizer_ids_in_order(spark, tmp_path, monkeypatc
     assert all(r.crc == zlib.crc32(np.array(r.tokens, "<u4").tobytes()) for r in got)
     write_tokens(spark.createDataFrame([], "doc_id long, text string"), f"{tmp_path}/none", default_tokenizer())
     assert read_tokens(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_texts_reach_the_encoder_in_small_batches(spark, tmp_path, monkeypatch):
+    import pyarrow as pa
+
+    def batch_sizes(tokenizer_json):
+        def rows(batches):
+            for batch in batches:
+                yield pa.RecordBatch.from_pylist(
+                    [{"doc_id": 0, "part": 0, "part_start": 0, "n_tokens": batch.num_rows, "tokens": []}],
+                    pa.schema(
+                        {"doc_id": pa.int64(), "part": pa.int32(), "part_start": pa.int64(), "n_tokens": pa.int64(),
+                         "tokens": pa.list_(pa.int32())}
+                    ),
+                )
+
+        return rows
+
+    monkeypatch.setattr(token_files, "_token_rows", batch_sizes)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    write_tokens(spark.range(2500).selectExpr("id doc_id", "'a' text"), f"{tmp_path}/sizes", default_tokenizer())
+    sizes = [r.n_tokens for r in spark.read.parquet(f"{tmp_path}/sizes").collect()]
+    assert sum(sizes) == 2500 and max(sizes) <= 1000
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before

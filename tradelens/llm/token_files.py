@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tradelens.llm.text_arrays import Block, blocks, prefix_sums, span_hashes, mix
-from tradelens.sources.workspace import new_work_dir
+from tradelens.sources.workspace import new_work_dir, small_batches
 
 END_ID = 2
 #: Bytes of text per file. Words are encoded once per file, so larger files cost less.
@@ -147,13 +147,14 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str) -> None:
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     order = ["doc_id", F.xxhash64("text")]
-    (
-        source.repartitionByRange(max(1, -(-size // FILE_BYTES)), *order)
-        .sortWithinPartitions(*order)
-        .mapInArrow(_token_rows(tokenizer_json), _SCHEMA)
-        .write.options(**PARQUET_OPTIONS)
-        .parquet(folder)
-    )
+    with small_batches(docs.sparkSession):
+        (
+            source.repartitionByRange(max(1, -(-size // FILE_BYTES)), *order)
+            .sortWithinPartitions(*order)
+            .mapInArrow(_token_rows(tokenizer_json), _SCHEMA)
+            .write.options(**PARQUET_OPTIONS)
+            .parquet(folder)
+        )
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
